@@ -8,14 +8,19 @@ requested table needs; Catalyst prunes the rest.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
-from lendlake.plans import checks, marts
+from lendlake.plans import builds, checks, marts
+from lendlake.plans.customer_merge import merge_customer_batch
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
 from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
+from lendlake.plans.snapshot_range import read_snapshot_range, write_snapshot_range
 from lendlake.plans.warehouse import Warehouse
+from lendlake.session import job_dir
 from lendlake.sources.raw import load_sources, register_sources, source_row_counts
 
 
@@ -96,7 +101,16 @@ def clean_credit_assessment(spark: SparkSession, root: str) -> DataFrame:
 
 # dimensions and history
 def customer_versions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).customer_versions.select(*CUSTOMER_VERSION_COLUMNS)
+    """Customer versions, stored clustered by customer_id once the SCD2 checks pass."""
+    w = _wh(spark, root)
+    stored = builds.customer_versions_build(w, job_dir(spark, "customer_dimension"))
+    return stored.select(*CUSTOMER_VERSION_COLUMNS)
+
+
+def customer_history_merge(spark: SparkSession, store: str, batch: dict[str, DataFrame]) -> DataFrame:
+    """Merge a batch of raw individual, company and credit_assessment rows into the
+    customer dimension stored under `store`; returns the merged dimension."""
+    return merge_customer_batch(spark, store, batch).select(*CUSTOMER_VERSION_COLUMNS)
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +187,28 @@ def daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).daily_snapshot.select(*SNAPSHOT_COLUMNS)
 
 
+def daily_snapshot_range_restart(
+    spark: SparkSession,
+    root: str,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Write the snapshot of [start_date, end_date] day by day into `table_path`,
+    resuming after the last completed day, and return the stored rows of the range.
+
+    By default the range is the 180 days up to the reporting date and the table
+    goes to a fresh folder under the shared checkpoint folder.
+    """
+    w = _wh(spark, root)
+    end_date = end_date or w.cfg.as_of_date
+    start_date = start_date or end_date - dt.timedelta(days=179)
+    table_path = table_path or job_dir(spark, "daily_snapshot_range")
+    write_snapshot_range(w, table_path, start_date, end_date)
+    schema = w.daily_snapshot.select(*SNAPSHOT_COLUMNS).schema
+    return read_snapshot_range(spark, table_path, start_date, end_date, schema)
+
+
 # marts
 def delinquency_mart(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).delinquency_mart
@@ -234,6 +270,37 @@ def credit_score_segment_mart(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).credit_score_segments
 
 
+# stored builds: each writes its table with the published layout and returns it read back
+def _build(name: str, attr: str, columns=None):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        w = _wh(spark, root)
+        df = getattr(w, attr)
+        if columns is not None:
+            df = df.select(*columns)
+        return builds.build_table(w, name, df, job_dir(spark, name))
+
+    run.__name__ = f"{name}_build"
+    run.__doc__ = f"Write the {name.replace('_', ' ')} with its partitioning and clustering; return it read back."
+    return run
+
+
+loan_fact_build = _build("loan_fact", "loan_fact")
+installment_fact_build = _build("installment_fact", "installments")
+repayment_fact_build = _build("repayment_fact", "repayment_fact")
+funding_fact_build = _build("funding_fact", "funding_fact")
+daily_snapshot_build = _build("daily_snapshot", "daily_snapshot", SNAPSHOT_COLUMNS)
+delinquency_mart_build = _build("delinquency_mart", "delinquency_mart")
+customer_360_build = _build("customer_360", "customer_360")
+loan_performance_mart_build = _build("loan_performance_mart", "loan_performance")
+
+
+def warehouse_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Full build: every cleaned table, dimension, fact and mart, then the quality
+    report, stored under `out_dir`; one row per stored table with its row count."""
+    w = _wh(spark, root)
+    return builds.warehouse_build(w, out_dir or job_dir(spark, "warehouse"))
+
+
 # checks
 def _check(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:

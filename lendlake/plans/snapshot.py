@@ -39,7 +39,7 @@ def snapshot_loans(loans: DataFrame, terms: DataFrame, milestones: DataFrame) ->
     )
 
 
-def daily_snapshot(
+def snapshot_segments(
     loans: DataFrame,
     schedule: DataFrame,
     allocation: DataFrame,
@@ -48,11 +48,11 @@ def daily_snapshot(
     end_date: dt.date | None = None,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The snapshot, optionally restricted to [start_date, end_date].
+    """Per loan, the runs of days [point, seg_last] over which its state is constant.
 
     `loans` needs loan_id, nominal_loan, disbursed_date, closed_date, repaid_at
     and written_off_at (see snapshot_loans); `carry` names further loan columns
-    to keep on every row (segment keys for the marts).
+    to keep (segment keys for the marts).
     """
     first_day = max(d for d in (cfg.calendar_start, start_date) if d is not None)
     last_day = min(d for d in (cfg.as_of_date, cfg.calendar_end, end_date) if d is not None)
@@ -128,26 +128,35 @@ def daily_snapshot(
     seg = seg.select(
         "loan_id",
         "point",
-        F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_last")).alias("_seg_last"),
+        F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_last")).alias("seg_last"),
         "paid_to_date",
         "principal_to_date",
         "due_to_date",
-        F.array_min(F.transform(unpaid, lambda x: x["due_date"])).alias("_oldest_unpaid"),
+        F.array_min(F.transform(unpaid, lambda x: x["due_date"])).alias("oldest_unpaid"),
     )
-
     attrs = loans.select(
         "loan_id", "nominal_loan", "disbursed_date", "closed_date", "repaid_at", "written_off_at", *carry
     )
-    days = seg.join(attrs, "loan_id").select(
-        "*", F.explode(F.sequence(F.col("point"), F.col("_seg_last"))).alias("snapshot_date")
-    )
+    return seg.join(attrs, "loan_id")
+
+
+def expand_segments(
+    segments: DataFrame,
+    carry: tuple[str, ...] = (),
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+) -> DataFrame:
+    """Snapshot rows of the segments, optionally only the days in [start_date, end_date]."""
+    first = F.col("point") if start_date is None else F.greatest(F.col("point"), F.lit(start_date))
+    last = F.col("seg_last") if end_date is None else F.least(F.col("seg_last"), F.lit(end_date))
+    days = segments.filter(first <= last).select("*", F.explode(F.sequence(first, last)).alias("snapshot_date"))
     day = F.col("snapshot_date")
     status = (
         F.when(F.col("written_off_at").cast("date") <= day, "written_off")
         .when(F.col("repaid_at").cast("date") <= day, "repaid")
         .otherwise("disbursed")
     )
-    dpd = F.when(F.col("_oldest_unpaid") < day, days_between("_oldest_unpaid", day)).otherwise(F.lit(0))
+    dpd = F.when(F.col("oldest_unpaid") < day, days_between("oldest_unpaid", day)).otherwise(F.lit(0))
     out = days.select(
         "snapshot_date",
         "loan_id",
@@ -174,3 +183,17 @@ def daily_snapshot(
         (F.col("status_name") == "disbursed").alias("is_active"),
         *carry,
     )
+
+
+def daily_snapshot(
+    loans: DataFrame,
+    schedule: DataFrame,
+    allocation: DataFrame,
+    cfg: WarehouseConfig = DEFAULT_CONFIG,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """The snapshot, optionally restricted to [start_date, end_date]."""
+    segments = snapshot_segments(loans, schedule, allocation, cfg, start_date, end_date, carry)
+    return expand_segments(segments, carry)

@@ -1,0 +1,5 @@
+-- Calendar of the window 2024-01-01 to 2027-12-31.
+SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year_no, CAST(month(d) AS INTEGER) AS month_no,
+       CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month_no, CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+       CAST(d AS DATE) = last_day(CAST(d AS DATE)) AS is_month_end
+FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2027-12-31', INTERVAL 1 DAY)) AS d)

@@ -1,0 +1,6 @@
+-- Daily snapshot rows of the 180 days up to the reporting date.
+SELECT snapshot_date, loan_id, status_name, is_closing_day, nominal_loan, outstanding_principal,
+       paid_amount_to_date, due_amount_to_date, overdue_amount, days_past_due, days_since_disbursement,
+       dpd_bucket, is_delinquent, is_npl_90, is_active
+FROM daily_snapshot
+WHERE snapshot_date BETWEEN DATE '2026-02-23' AND DATE '2026-08-21'

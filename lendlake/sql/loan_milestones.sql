@@ -1,0 +1,2 @@
+-- loan_milestones, restated from its definition.
+SELECT * FROM loan_milestones

@@ -1,0 +1,6 @@
+-- Status dimension: the vocabulary with its flags, plus the UNKNOWN member.
+SELECT movement_id, status_name, CAST(lifecycle_order AS INTEGER) AS lifecycle_order,
+       status_name IN ('rejected', 'cancelled', 'repaid', 'written_off') AS is_terminal,
+       status_name = 'disbursed' AS is_active_book
+FROM status_vocabulary
+UNION ALL SELECT 'UNKNOWN', 'unknown', 99, false, false

@@ -1,0 +1,2 @@
+-- repayment_allocation, restated from its definition.
+SELECT * FROM repayment_allocation
