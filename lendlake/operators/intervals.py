@@ -4,8 +4,8 @@ Overlap allocation pairs each left interval (a payment's slice of the running
 total paid) with the right intervals (installments' slices of the running total
 due) it overlaps.  When the right intervals of a key tile the line in order (no
 negative lengths), the overlapped ones form a contiguous index range; its ends
-are found with two as-of scans over the merged, sorted boundaries, and the range
-is expanded and equi-joined on (key, index).  Work is linear in input plus
+are found with one running count over the merged, sorted boundaries, and the
+range is expanded and equi-joined on (key, index).  Work is linear in input plus
 output: no left row is ever compared with right rows it does not overlap.  Keys
 whose right intervals are not ordered (a negative length) fall back to the
 definition, an equi-join with the overlap as residual.
@@ -72,37 +72,34 @@ def overlap_join(
     # Positive-length left intervals only: the others overlap nothing.
     probe = fast_left.filter(F.col(le) > F.col(ls))
 
-    def asof_index(left_pos: str, right_pos: str, left_first_on_tie: bool, carry: list[str]) -> DataFrame:
-        """Highest right index whose boundary sorts before each left boundary."""
-        lp = probe.select(
-            F.col(key), F.col(left_pos).alias("_pos"),
-            F.lit(0 if left_first_on_tie else 1).alias("_prio"),
-            F.lit(None).cast("int").alias("_idx"),
-            F.struct(*carry).alias("_left"),
+    # One sorted pass over the merged boundaries finds, for each left interval,
+    # how many right intervals end at or before its start (so the first one it
+    # overlaps is the next) and how many end strictly before its end (so the
+    # last one it overlaps is the next).  Ties order left ends, then right
+    # ends, then left starts, which makes touching intervals not overlap.
+    marks = (
+        probe.select(F.col(key), F.col(left_id), F.col(ls).alias("_pos"), F.lit(2).alias("_prio"))
+        .unionByName(probe.select(F.col(key), F.col(left_id), F.col(le).alias("_pos"), F.lit(0).alias("_prio")))
+        .unionByName(
+            right.select(
+                F.col(key), F.lit(None).cast(left.schema[left_id].dataType).alias(left_id),
+                F.col(re).alias("_pos"), F.lit(1).alias("_prio"),
+            )
         )
-        rp = right.select(
-            F.col(key), F.col(right_pos).alias("_pos"),
-            F.lit(1 if left_first_on_tie else 0).alias("_prio"),
-            F.col(right_index).cast("int").alias("_idx"),
-            F.lit(None).cast(lp.schema["_left"].dataType).alias("_left"),
-        )
-        w = Window.partitionBy(key).orderBy("_pos", "_prio").rowsBetween(Window.unboundedPreceding, 0)
-        return (
-            lp.unionByName(rp)
-            .withColumn("_found", F.coalesce(F.max("_idx").over(w), F.lit(0)))
-            .filter(F.col("_left").isNotNull())
-        )
-
-    # first overlapped right row: one past the last right interval ending at or before the left start
-    first = asof_index(ls, re, left_first_on_tie=False, carry=l_cols).select(
-        key, *[F.col(f"_left.{c}").alias(c) for c in l_cols], (F.col("_found") + 1).alias("_lo")
     )
-    # last overlapped right row: the last right interval starting before the left end
-    last = asof_index(le, rs, left_first_on_tie=True, carry=[left_id]).select(
-        key, F.col(f"_left.{left_id}").alias(left_id), F.col("_found").alias("_hi")
+    w = Window.partitionBy(key).orderBy("_pos", "_prio").rowsBetween(Window.unboundedPreceding, 0)
+    ends_before = F.sum(F.when(F.col("_prio") == 1, 1).otherwise(0)).over(w)
+    ranges = (
+        marks.withColumn("_ends_before", ends_before)
+        .filter(F.col(left_id).isNotNull())
+        .groupBy(key, left_id)
+        .agg(
+            (F.max(F.when(F.col("_prio") == 2, F.col("_ends_before"))) + 1).alias("_lo"),
+            (F.max(F.when(F.col("_prio") == 0, F.col("_ends_before"))) + 1).alias("_hi"),
+        )
     )
     cand = (
-        first.join(last, [key, left_id])
+        probe.join(ranges, [key, left_id])
         .filter(F.col("_lo") <= F.col("_hi"))
         .select(key, *l_cols, F.explode(F.sequence("_lo", "_hi")).alias("_ridx"))
     )

@@ -3,6 +3,11 @@
 Each function takes the raw DataFrame read with its declared schema and returns
 the cleaned table.  They are lazy plans: Catalyst pushes later filters and column
 pruning through them into the Parquet scan.
+
+Tables whose every later use is keyed by loan (movements, disbursements,
+schedule, payments) are hash-partitioned by loan_id while duplicates are
+removed: the one shuffle serves the de-duplication and every later window,
+aggregation and join by loan, which then need no exchange of their own.
 """
 
 from __future__ import annotations
@@ -54,7 +59,7 @@ def clean_loan(loan: DataFrame) -> DataFrame:
 
 def clean_loan_movement(loan_movement: DataFrame) -> DataFrame:
     """Status transitions, exact duplicates removed; unknown status ids are kept."""
-    return loan_movement.select(
+    return loan_movement.repartition("loan_id").select(
         F.col("id").alias("loan_movement_id"),
         "loan_id",
         "movement_id",
@@ -65,7 +70,7 @@ def clean_loan_movement(loan_movement: DataFrame) -> DataFrame:
 
 def clean_disbursement(disbursement: DataFrame) -> DataFrame:
     """Disbursement records with lower-cased method and status, duplicates removed."""
-    return disbursement.select(
+    return disbursement.repartition("loan_id").select(
         F.col("id").alias("disbursement_id"),
         "loan_id",
         "bank_id",
@@ -136,7 +141,7 @@ def clean_insurance(insurance: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG)
 
 def _customer_history(typed: DataFrame) -> DataFrame:
     """Drop saves whose attributes equal the previous save of the same customer."""
-    typed = typed.distinct()
+    typed = typed.repartition("customer_id").distinct()
     tie_break = [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS if c not in ("customer_id", "source_updated_at")]
     return drop_unchanged(
         typed,
@@ -198,7 +203,7 @@ def clean_company(company: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) ->
 
 def clean_repayment_schedule(repayment_schedule: DataFrame) -> DataFrame:
     """Expected installments with decimal amounts, duplicates removed; due_amount as given."""
-    return repayment_schedule.select(
+    return repayment_schedule.repartition("loan_id").select(
         F.col("id").alias("schedule_id"),
         "loan_id",
         "installment_no",
@@ -215,7 +220,7 @@ def clean_repayment(repayment: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG)
     Non-positive amounts and payments after the reporting date are kept; the
     checks report them.
     """
-    return repayment.select(
+    return repayment.repartition("loan_id").select(
         F.col("id").alias("repayment_id"),
         "transfer_id",
         "loan_id",

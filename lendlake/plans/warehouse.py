@@ -2,10 +2,10 @@
 
 Each table is a lazily built DataFrame, defined once and shared by everything
 downstream of it.  `Warehouse.from_folder` reads the raw extracts of one folder.
-`store` (used by the full build) writes a table to shared storage and re-reads
-it, so later tables start from the stored copy instead of recomputing its
-lineage: the allocation, the customer dimension and the loan fact each feed
-several facts and marts.
+Tables that feed several others are kept once computed: with a store folder
+(the full build) they are written to shared storage and re-read, which also cuts
+their lineage; otherwise they are persisted in memory and on executor disk, so a
+query plan reads them once instead of recomputing them for every use.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
@@ -32,11 +33,14 @@ class Warehouse:
         sources: dict[str, DataFrame],
         cfg: WarehouseConfig = DEFAULT_CONFIG,
         store_dir: str | None = None,
+        persist: bool = True,
     ):
         self.spark = spark
         self.raw = sources
         self.cfg = cfg
         self.store_dir = store_dir
+        self.persist = persist
+        self._kept: list[DataFrame] = []
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG, fmt: str = "parquet",
@@ -44,21 +48,35 @@ class Warehouse:
         return cls(spark, load_sources(spark, root, fmt), cfg, store_dir)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a shared table once and continue from the stored copy (no-op without a store)."""
+        """Keep a shared table: stored and re-read with a store folder, else persisted."""
         if self.store_dir is None:
-            return df
+            return self.keep(df)
         path = os.path.join(self.store_dir, "_shared", name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist a table used by several others (memory, spilling to disk)."""
+        if not self.persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop every table this warehouse persisted."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
     # cleaned sources
     @cached_property
     def loans(self) -> DataFrame:
-        return staging.clean_loan(self.raw["loan"])
+        return self.keep(staging.clean_loan(self.raw["loan"]))
 
     @cached_property
     def movements(self) -> DataFrame:
-        return staging.clean_loan_movement(self.raw["loan_movement"])
+        return self.keep(staging.clean_loan_movement(self.raw["loan_movement"]))
 
     @cached_property
     def disbursements(self) -> DataFrame:
@@ -70,7 +88,7 @@ class Warehouse:
 
     @cached_property
     def funds(self) -> DataFrame:
-        return staging.clean_fund(self.raw["fund"])
+        return self.keep(staging.clean_fund(self.raw["fund"]))
 
     @cached_property
     def fund_records(self) -> DataFrame:
@@ -90,11 +108,11 @@ class Warehouse:
 
     @cached_property
     def schedule(self) -> DataFrame:
-        return staging.clean_repayment_schedule(self.raw["repayment_schedule"])
+        return self.keep(staging.clean_repayment_schedule(self.raw["repayment_schedule"]))
 
     @cached_property
     def repayments(self) -> DataFrame:
-        return staging.clean_repayment(self.raw["repayment"], self.cfg)
+        return self.keep(staging.clean_repayment(self.raw["repayment"], self.cfg))
 
     @cached_property
     def assessments(self) -> DataFrame:
@@ -152,7 +170,7 @@ class Warehouse:
 
     @cached_property
     def milestones(self) -> DataFrame:
-        return loan_milestones(self.movements, self.statuses)
+        return self.keep(loan_milestones(self.movements, self.statuses))
 
     @cached_property
     def allocation(self) -> DataFrame:
@@ -161,13 +179,13 @@ class Warehouse:
     # facts
     @cached_property
     def terms(self) -> DataFrame:
-        return facts.loan_terms_and_dates(
+        return self.keep(facts.loan_terms_and_dates(
             self.loans, self.milestones, self.disbursements, self.partner_mappings, self.insurance, self.cfg
-        )
+        ))
 
     @cached_property
     def installments(self) -> DataFrame:
-        return facts.installment_fact(self.schedule, self.allocation, self.cfg)
+        return self.keep(facts.installment_fact(self.schedule, self.allocation, self.cfg))
 
     @cached_property
     def first_payments(self) -> DataFrame:
@@ -175,11 +193,13 @@ class Warehouse:
 
     @cached_property
     def money_totals(self) -> DataFrame:
-        return facts.loan_money_totals(self.loans, self.milestones, self.funds, self.schedule, self.allocation)
+        return self.keep(
+            facts.loan_money_totals(self.loans, self.milestones, self.funds, self.schedule, self.allocation)
+        )
 
     @cached_property
     def borrower_versions(self) -> DataFrame:
-        return facts.borrower_version_at_request(self.loans, self.customer_versions, self.cfg)
+        return self.keep(facts.borrower_version_at_request(self.loans, self.customer_versions, self.cfg))
 
     @cached_property
     def lender_versions(self) -> DataFrame:
@@ -198,9 +218,9 @@ class Warehouse:
 
     @cached_property
     def funding_fact(self) -> DataFrame:
-        return facts.funding_fact(
+        return self.keep(facts.funding_fact(
             self.funds, self.fund_records, self.lender_versions, self.milestones, self.money_totals, self.cfg
-        )
+        ))
 
     @cached_property
     def snapshot_loans(self) -> DataFrame:
@@ -213,7 +233,7 @@ class Warehouse:
 
     @cached_property
     def daily_snapshot(self) -> DataFrame:
-        return self.snapshot()
+        return self.keep(self.snapshot())
 
     @cached_property
     def segment_snapshot(self) -> DataFrame:
@@ -233,9 +253,9 @@ class Warehouse:
 
     @cached_property
     def customer_dpd_and_ontime(self) -> DataFrame:
-        return marts.customer_dpd_and_ontime(
+        return self.keep(marts.customer_dpd_and_ontime(
             self.customer_versions, self.loans, self.daily_snapshot, self.installments, self.cfg
-        )
+        ))
 
     @cached_property
     def lender_exposure(self) -> DataFrame:
