@@ -335,4 +335,6 @@ check_unique_grains = _check(checks.unique_grains)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return checks.quality_report(_wh(spark, root))
+    """Violation counts of every configured check; shared tables are stored once and re-read."""
+    w = Warehouse.from_folder(spark, root, store_dir=job_dir(spark, "quality_report"))
+    return checks.quality_report(w)

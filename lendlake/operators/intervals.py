@@ -77,31 +77,38 @@ def overlap_join(
     # overlaps is the next) and how many end strictly before its end (so the
     # last one it overlaps is the next).  Ties order left ends, then right
     # ends, then left starts, which makes touching intervals not overlap.
+    left_row = F.struct(*[F.col(c) for c in l_cols])
+    no_left = F.lit(None).cast(probe.select(left_row.alias("r")).schema["r"].dataType)
     marks = (
-        probe.select(F.col(key), F.col(left_id), F.col(ls).alias("_pos"), F.lit(2).alias("_prio"))
-        .unionByName(probe.select(F.col(key), F.col(left_id), F.col(le).alias("_pos"), F.lit(0).alias("_prio")))
+        probe.select(F.col(key), F.col(left_id).alias("_id"), F.col(ls).alias("_pos"), F.lit(2).alias("_prio"),
+                     left_row.alias("_left"))
+        .unionByName(
+            probe.select(F.col(key), F.col(left_id).alias("_id"), F.col(le).alias("_pos"), F.lit(0).alias("_prio"),
+                         no_left.alias("_left"))
+        )
         .unionByName(
             right.select(
-                F.col(key), F.lit(None).cast(left.schema[left_id].dataType).alias(left_id),
-                F.col(re).alias("_pos"), F.lit(1).alias("_prio"),
+                F.col(key), F.lit(None).cast(left.schema[left_id].dataType).alias("_id"),
+                F.col(re).alias("_pos"), F.lit(1).alias("_prio"), no_left.alias("_left"),
             )
         )
     )
     w = Window.partitionBy(key).orderBy("_pos", "_prio").rowsBetween(Window.unboundedPreceding, 0)
     ends_before = F.sum(F.when(F.col("_prio") == 1, 1).otherwise(0)).over(w)
+    # Grouping by (key, id) keeps the key's partitioning, so this needs no shuffle.
     ranges = (
         marks.withColumn("_ends_before", ends_before)
-        .filter(F.col(left_id).isNotNull())
-        .groupBy(key, left_id)
+        .filter(F.col("_id").isNotNull())
+        .groupBy(key, "_id")
         .agg(
             (F.max(F.when(F.col("_prio") == 2, F.col("_ends_before"))) + 1).alias("_lo"),
             (F.max(F.when(F.col("_prio") == 0, F.col("_ends_before"))) + 1).alias("_hi"),
+            F.max("_left").alias("_left"),
         )
     )
-    cand = (
-        probe.join(ranges, [key, left_id])
-        .filter(F.col("_lo") <= F.col("_hi"))
-        .select(key, *l_cols, F.explode(F.sequence("_lo", "_hi")).alias("_ridx"))
+    cand = ranges.filter(F.col("_lo") <= F.col("_hi")).select(
+        key, *[F.col(f"_left.{c}").alias(c) for c in l_cols],
+        F.explode(F.sequence(F.col("_lo").cast("int"), F.col("_hi").cast("int"))).alias("_ridx"),
     )
     fast = cand.join(right.withColumnRenamed(right_index, "_ridx"), [key, "_ridx"]).withColumnRenamed(
         "_ridx", right_index

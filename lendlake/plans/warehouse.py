@@ -2,10 +2,12 @@
 
 Each table is a lazily built DataFrame, defined once and shared by everything
 downstream of it.  `Warehouse.from_folder` reads the raw extracts of one folder.
-Tables that feed several others are kept once computed: with a store folder
-(the full build) they are written to shared storage and re-read, which also cuts
-their lineage; otherwise they are persisted in memory and on executor disk, so a
-query plan reads them once instead of recomputing them for every use.
+Tables that feed several others can be kept once computed: with a store folder
+(the full build, the quality report) the allocation, the customer versions, the
+loan fact and the segment snapshot are written to shared storage and re-read,
+which also cuts their lineage; with `persist=True` the shared tables are
+persisted in memory and on executor disk instead, for interactive sessions that
+query one warehouse many times (call `release()` when done).
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ class Warehouse:
         sources: dict[str, DataFrame],
         cfg: WarehouseConfig = DEFAULT_CONFIG,
         store_dir: str | None = None,
-        persist: bool = True,
+        persist: bool = False,
     ):
         self.spark = spark
         self.raw = sources
@@ -44,8 +46,8 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG, fmt: str = "parquet",
-                    store_dir: str | None = None) -> Warehouse:
-        return cls(spark, load_sources(spark, root, fmt), cfg, store_dir)
+                    store_dir: str | None = None, persist: bool = False) -> Warehouse:
+        return cls(spark, load_sources(spark, root, fmt), cfg, store_dir, persist)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Keep a shared table: stored and re-read with a store folder, else persisted."""
