@@ -96,10 +96,8 @@ def apply_payment_batch(
     if old_fact is not None:
         fresh = old_fact.join(affected, "loan_id", "left_anti").select(*fresh.columns).unionByName(fresh)
     fact = fresh
-    (
-        fact.repartitionByRange("loan_id").sortWithinPartitions("loan_id", "paid_at")
-        .write.mode("overwrite").parquet(os.path.join(target, "payment_fact"))
-    )
+    # kept rows are copied as they are (no shuffle); only the re-allocated loans are recomputed
+    fact.write.mode("overwrite").parquet(os.path.join(target, "payment_fact"))
     mark = spark.createDataFrame([(0 if gen is None else gen + 1, batch_id)], _MARK_SCHEMA)
     mark.write.mode("append").parquet(os.path.join(store, _MARKS))
 
