@@ -54,7 +54,7 @@ class Warehouse:
         if self.store_dir is None:
             return self.keep(df)
         path = os.path.join(self.store_dir, "_shared", name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def keep(self, df: DataFrame) -> DataFrame:

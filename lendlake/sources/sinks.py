@@ -35,9 +35,13 @@ def write_table(
     partition_by: str | None = None,
     grain: str = "day",
     cluster_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write a table as Parquet, optionally partitioned by date and clustered by keys."""
+    """Write a table as Parquet, optionally partitioned by date and clustered by keys.
+
+    By default the target must not exist yet: a build writes a fresh folder and
+    never replaces data it did not make.
+    """
     part_col = None
     if partition_by is not None:
         df, part_col = with_partition_column(df, partition_by, grain)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# All customers, loans, payments and ids below are made up for the tests.
+
 from decimal import Decimal
 
 from conftest import d, rows, ts, warehouse
