@@ -24,7 +24,29 @@ from lendlake.session import job_dir
 from lendlake.sources.raw import load_sources, register_sources, source_row_counts
 
 
+# One shared warehouse per session and source folder: tables that feed several
+# queries (cleaned sources, allocation, loan totals, snapshot, ...) are persisted
+# once and reused by every later query over the same folder.
+_SHARED: dict[tuple[int, str, WarehouseConfig], Warehouse] = {}
+
+
 def _wh(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
+    key = (id(spark.sparkContext), root, cfg)
+    w = _SHARED.get(key)
+    if w is None or w.spark is not spark:
+        w = _SHARED[key] = Warehouse.from_folder(spark, root, cfg, persist=True)
+    return w
+
+
+def release_shared() -> None:
+    """Drop the tables persisted by the shared warehouses."""
+    for w in _SHARED.values():
+        w.release()
+    _SHARED.clear()
+
+
+def _fresh(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
+    """A private warehouse for jobs that replace tables with their stored copies."""
     return Warehouse.from_folder(spark, root, cfg)
 
 
@@ -102,7 +124,7 @@ def clean_credit_assessment(spark: SparkSession, root: str) -> DataFrame:
 # dimensions and history
 def customer_versions(spark: SparkSession, root: str) -> DataFrame:
     """Customer versions, stored clustered by customer_id once the SCD2 checks pass."""
-    w = _wh(spark, root)
+    w = _fresh(spark, root)
     stored = builds.customer_versions_build(w, job_dir(spark, "customer_dimension"))
     return stored.select(*CUSTOMER_VERSION_COLUMNS)
 
@@ -297,7 +319,7 @@ loan_performance_mart_build = _build("loan_performance_mart", "loan_performance"
 def warehouse_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Full build: every cleaned table, dimension, fact and mart, then the quality
     report, stored under `out_dir`; one row per stored table with its row count."""
-    w = _wh(spark, root)
+    w = _fresh(spark, root)
     return builds.warehouse_build(w, out_dir or job_dir(spark, "warehouse"))
 
 
