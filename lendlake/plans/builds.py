@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendlake.plans import checks
 from lendlake.plans.checks import quality_report
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
 from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
@@ -61,10 +62,8 @@ def build_table(w: Warehouse, name: str, df: DataFrame, root: str) -> DataFrame:
 
 def customer_versions_build(w: Warehouse, root: str) -> DataFrame:
     """Write the customer dimension clustered by customer_id after its SCD2 checks pass."""
-    from lendlake.plans import checks
-
     stored = build_table(w, "customer_dimension", w.customer_dimension, root)
-    w.__dict__["customer_versions"] = stored.select(*CUSTOMER_VERSION_COLUMNS)
+    w.replace("customer_versions", stored.select(*CUSTOMER_VERSION_COLUMNS))
     problems = checks.versions_contiguous(w).count() + checks.one_current_version(w).count()
     if problems:
         raise ValueError(f"customer dimension failed its version checks ({problems} violations)")
@@ -80,7 +79,7 @@ def warehouse_build(w: Warehouse, root: str) -> DataFrame:
     w.store_dir = root
     spark = w.spark
     for name, df in w.cleaned().items():
-        w.__dict__[_attr_of(name)] = store_table(spark, df, os.path.join(root, "staging", name))
+        w.replace(_attr_of(name), store_table(spark, df, os.path.join(root, "staging", name)))
     stored: dict[str, DataFrame] = {}
     stored["customer_dimension"] = customer_versions_build(w, root)
     for name, attr in (
@@ -90,10 +89,10 @@ def warehouse_build(w: Warehouse, root: str) -> DataFrame:
         ("funding_fact", "funding_fact"),
     ):
         stored[name] = build_table(w, name, getattr(w, attr), root)
-        w.__dict__[attr] = stored[name]
+        w.replace(attr, stored[name])
     snap = build_table(w, "daily_snapshot", w.segment_snapshot.select(*SNAPSHOT_COLUMNS), root)
     stored["daily_snapshot"] = snap
-    w.__dict__["daily_snapshot"] = snap
+    w.replace("daily_snapshot", snap)
     for name, attr in (
         ("delinquency_mart", "delinquency_mart"),
         ("customer_360", "customer_360"),
@@ -101,7 +100,7 @@ def warehouse_build(w: Warehouse, root: str) -> DataFrame:
         ("loan_performance_mart", "loan_performance"),
     ):
         stored[name] = build_table(w, name, getattr(w, attr), root)
-        w.__dict__[attr] = stored[name]
+        w.replace(attr, stored[name])
     report = store_table(spark, quality_report(w), os.path.join(root, "quality_report"))
     stored["quality_report"] = report
     parts = [

@@ -65,6 +65,13 @@ class Warehouse:
         self._kept.append(kept)
         return kept
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """From now on use `df` (a stored copy, say) as the table `name`; tables
+        built later read it instead of recomputing it."""
+        if not isinstance(getattr(type(self), name, None), cached_property):
+            raise AttributeError(f"no table named {name}")
+        self.__dict__[name] = df
+
     def release(self) -> None:
         """Drop every table this warehouse persisted."""
         for df in self._kept:
