@@ -30,6 +30,8 @@ def test_no_python_and_no_nested_loop_joins(spark, data_dir):
 def test_loan_filters_reach_the_parquet_scans(spark, data_dir):
     """A question about one loan reads only that loan's rows: the filter passes the
     de-duplication and the per-loan windows down to every scan."""
+    # tables persisted by earlier queries of the session would replace the scans
+    spark.catalog.clearCache()
     w = Warehouse.from_folder(spark, f"{data_dir}/sf0.001")
     plan = _plan(w.allocation.filter(F.col("loan_id") == "LN000000000001"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
