@@ -84,10 +84,15 @@ def merge_customer_batch(
     else:
         old_seen, old_dim = state
         seen = {n: old_seen[n].unionByName(batch[n]).distinct() for n in HISTORY_SOURCES}
-        fresh_ids = [
-            batch[n].join(old_seen[n], batch[n].columns, "left_anti").select(F.col(k).alias("customer_id"))
-            for n, k in (("individual", "id"), ("company", "id"), ("credit_assessment", "customer_id"))
-        ]
+
+        def fresh(n: str, k: str) -> DataFrame:
+            # compare the batch only with stored rows of the customers it touches, NULL-safely
+            touched = old_seen[n].join(batch[n].select(k).distinct(), k, "left_semi")
+            cond = [batch[n][c].eqNullSafe(touched[c]) for c in batch[n].columns]
+            return batch[n].join(touched, cond, "left_anti").select(F.col(k).alias("customer_id"))
+
+        keys = (("individual", "id"), ("company", "id"), ("credit_assessment", "customer_id"))
+        fresh_ids = [fresh(n, k) for n, k in keys]
         affected = fresh_ids[0].unionByName(fresh_ids[1]).unionByName(fresh_ids[2]).distinct()
 
     base = _gen_dir(store, gen)

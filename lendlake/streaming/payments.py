@@ -85,8 +85,10 @@ def apply_payment_batch(
         old_seen = spark.read.parquet(os.path.join(base, "payments"))
         old_fact = spark.read.parquet(os.path.join(base, "payment_fact"))
         seen = old_seen.unionByName(new).distinct()
-        cond = [new[c].eqNullSafe(old_seen[c]) for c in new.columns]
-        affected = new.join(old_seen, cond, "left_anti").select("loan_id").distinct()
+        # compare the batch only with stored transfers of the loans it touches
+        touched = old_seen.join(new.select("loan_id").distinct(), "loan_id", "left_semi")
+        cond = [new[c].eqNullSafe(touched[c]) for c in new.columns]
+        affected = new.join(touched, cond, "left_anti").select("loan_id").distinct()
     target = _gen_dir(store, 0 if gen is None else gen + 1)
     seen.write.mode("overwrite").parquet(os.path.join(target, "payments"))
     seen = spark.read.parquet(os.path.join(target, "payments"))
