@@ -25,6 +25,11 @@ OPEN_END = dt.datetime(9999, 12, 31)
 OPEN_START = dt.datetime(1900, 1, 1)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def merge_timelines(
     primary: DataFrame,
     secondary: DataFrame,
@@ -110,7 +115,7 @@ def scd2_ranges(
         "*",
         seq.cast("int").alias("sequence_no"),
         start.alias("valid_from"),
-        F.coalesce(nxt, F.lit(OPEN_END)).alias("valid_to"),
+        F.coalesce(nxt, ntz_literal(OPEN_END)).alias("valid_to"),
         nxt.isNull().alias("is_current"),
     )
 
@@ -137,8 +142,8 @@ def version_at(
     Events without any version get NULL in the `take` columns.  `lo`/`hi`
     bound the time bins only; times outside them are still matched exactly.
     """
-    lo_ts = F.lit(dt.datetime.combine(lo, dt.time()))
-    hi_ts = F.lit(dt.datetime.combine(hi, dt.time()))
+    lo_ts = ntz_literal(dt.datetime.combine(lo, dt.time()))
+    hi_ts = ntz_literal(dt.datetime.combine(hi, dt.time()))
 
     def bin_of(c: Column) -> Column:
         clamped = F.least(F.greatest(F.coalesce(c, lo_ts), lo_ts), hi_ts)
