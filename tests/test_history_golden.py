@@ -174,3 +174,19 @@ def test_empty_inputs_build_empty_tables(spark):
     assert w.daily_snapshot.count() == 0
     assert w.delinquency_mart.count() == 0
     assert rows(w.customer_versions, "customer_key") == [("UNKNOWN#1",)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    saves = [person("2025-01-01 07:00:00", city="A"), person("2025-03-01 23:30:00", city="B")]
+    scores = [dict(id="CA1", customer_id="IND1", assessed_at=ts("2025-02-01 00:00:00"), credit_score=600, grade="a")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = {}
+        for tz in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            v = warehouse(spark, individual=saves, credit_assessment=scores).customer_versions
+            assert all(f.dataType.simpleString() != "timestamp" for f in v.schema.fields)
+            out[tz] = rows(v, "customer_key", "valid_from", "valid_to", "credit_score")
+        assert out["UTC"] == out["Asia/Tokyo"] == out["America/Los_Angeles"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
