@@ -3,12 +3,13 @@
 Jobs that store intermediate tables (the daily snapshot by range, the customer
 merge, the streaming payment fact) write under the folder the cluster names in
 spark.checkpoint.dir, which must be shared storage on a cluster.  Only when the
-setting is absent (a local run or a test) is a fresh local folder created.
+setting is absent in a local run or a test is a fresh local folder created.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -25,29 +26,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app: str = "lendlake", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and single-machine runs."""
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-    )
-    for k, v in RECOMMENDED_CONF.items():
-        builder = builder.config(k, v)
-    spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when none is set."""
+    """The cluster's shared checkpoint folder, as the URI it was set to.
+
+    A session whose tasks all run on this machine may leave it unset and gets a
+    fresh local folder; on a cluster an unset folder is an error, because every
+    executor would write to its own disk.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="lendlake-")
         spark.sparkContext.setCheckpointDir(path)
-    return path.removeprefix("file:")
+    return path
 
 
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
