@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.storage import stored
 from lendlake.llm.words import mix, slices
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 10 << 20
 _START, _END = np.uint64(2), np.uint64(4)
 #: Statistics for the weights: quarter powers of two of a ratio and of a count, and whole ones of the context's count.
 _FINE, _LEVELS, _BUCKETS = 4, 256, 48

@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over one UTF-8 buffer.
 
 Words are runs of bytes other than the six ASCII white space characters
-(0x20, 0x09 to 0x0D).  A batch is cut into slices of a few megabytes, so memory
+(0x20, 0x09 to 0x0D).  A batch is cut into slices of about a megabyte, so memory
 follows the slice size or the single longest text, whichever is larger.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
