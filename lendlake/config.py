@@ -7,6 +7,7 @@ tolerance and the calendar window, so that every table of a build agrees on them
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from dataclasses import dataclass
 
 
@@ -31,5 +32,10 @@ class WarehouseConfig:
     # Observation window, in days since disbursement, of the early-delinquency vintage measures.
     vintage_window_days: int = 90
 
+    @property
+    def tolerance(self) -> Decimal:
+        """amount_tolerance for exact comparisons of money."""
+        return Decimal(str(self.amount_tolerance))
+
 
 DEFAULT_CONFIG = WarehouseConfig()

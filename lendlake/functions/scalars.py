@@ -76,13 +76,6 @@ def blank_as_null_text(cols: Iterable[str]) -> Column:
     return F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in cols])
 
 
-def content_hash(cols: Iterable[str]) -> Column:
-    """MD5 of the pipe-joined attributes, NULL written as empty text: a compact
-    fingerprint of a row's state for change feeds.  Change detection inside the
-    warehouse compares the attributes themselves (blank_as_null_text), which
-    cannot collide."""
-    return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]))
-
 
 def dpd_bucket(dpd: str | Column) -> Column:
     """Ageing bucket of a days-past-due figure."""

@@ -14,33 +14,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
-from lendlake.plans import builds, checks, marts
+from lendlake.plans import builds, checks, marts, segments
 from lendlake.plans.customer_merge import merge_customer_batch
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
 from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
 from lendlake.plans.snapshot_range import read_snapshot_range, write_snapshot_range
 from lendlake.plans.warehouse import Warehouse
 from lendlake.session import job_dir
-from lendlake.sources.raw import load_sources, register_sources, source_row_counts
+from lendlake.sources.raw import load_sources, register_sources, source_path, source_row_counts
+from lendlake.sources.schemas import SOURCE_SCHEMAS
 
 
 # One shared warehouse per session and source folder: tables that feed several
 # queries (cleaned sources, allocation, loan totals, snapshot, ...) are persisted
 # once and reused by every later query over the same folder.
-_SHARED: dict[tuple[int, str, WarehouseConfig], Warehouse] = {}
+_SHARED: dict[tuple[int, str, WarehouseConfig], tuple[tuple, Warehouse]] = {}
+
+
+def _source_state(spark: SparkSession, root: str) -> tuple:
+    """Name, size and time of change of every file under the extracts of a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for name in SOURCE_SCHEMAS:
+        table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_path(root, name))
+        found = files.listFiles(table, True) if files.exists(table) else None
+        while found is not None and found.hasNext():
+            f = found.next()
+            out.append((str(f.getPath()), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def _wh(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
     key = (id(spark.sparkContext), root, cfg)
-    w = _SHARED.get(key)
-    if w is None or w.spark is not spark:
-        w = _SHARED[key] = Warehouse.from_folder(spark, root, cfg, persist=True)
+    now = _source_state(spark, root)
+    state, w = _SHARED.get(key, (None, None))
+    if w is None or w.spark is not spark or state != now:
+        if w is not None and w.spark is spark:
+            w.release()
+            for name in SOURCE_SCHEMAS:
+                spark.catalog.refreshByPath(source_path(root, name))
+        w = Warehouse.from_folder(spark, root, cfg, persist=True)
+        _SHARED[key] = now, w
     return w
 
 
 def release_shared() -> None:
     """Drop the tables persisted by the shared warehouses."""
-    for w in _SHARED.values():
+    for _, w in _SHARED.values():
         w.release()
     _SHARED.clear()
 
@@ -164,14 +185,6 @@ def partner_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).partners
 
 
-def movement_status_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).status_dimension
-
-
-def calendar_days(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).calendar
-
-
 # allocation and facts
 def repayment_allocation(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).allocation
@@ -219,12 +232,12 @@ def daily_snapshot_range_restart(
     """Write the snapshot of [start_date, end_date] day by day into `table_path`,
     resuming after the last completed day, and return the stored rows of the range.
 
-    By default the range is the 180 days up to the reporting date and the table
+    By default the range is the whole book up to the reporting date and the table
     goes to a fresh folder under the shared checkpoint folder.
     """
     w = _wh(spark, root)
     end_date = end_date or w.cfg.as_of_date
-    start_date = start_date or end_date - dt.timedelta(days=179)
+    start_date = start_date or w.cfg.calendar_start
     table_path = table_path or job_dir(spark, "daily_snapshot_range")
     write_snapshot_range(w, table_path, start_date, end_date)
     schema = w.daily_snapshot.select(*SNAPSHOT_COLUMNS).schema
@@ -316,6 +329,28 @@ customer_360_build = _build("customer_360", "customer_360")
 loan_performance_mart_build = _build("loan_performance_mart", "loan_performance")
 
 
+def repayment_fact_with_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Write the payment fact with its loans' segments by month of payment; return it read back."""
+    w = _wh(spark, root)
+    name = "repayment_fact_with_segments"
+    return builds.build_table(w, name, segments.repayment_fact_with_segments(w), job_dir(spark, name))
+
+
+def installment_fact_with_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Write the installment fact with its loans' segments by month due; return it read back."""
+    w = _wh(spark, root)
+    name = "installment_fact_with_segments"
+    return builds.build_table(w, name, segments.installment_fact_with_segments(w), job_dir(spark, name))
+
+
+def loan_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return segments.loan_status_funnel(_wh(spark, root))
+
+
+def lender_settlement_aging(spark: SparkSession, root: str) -> DataFrame:
+    return segments.lender_settlement_aging(_wh(spark, root))
+
+
 def warehouse_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Full build: every cleaned table, dimension, fact and mart, then the quality
     report, stored under `out_dir`; one row per stored table with its row count."""

@@ -14,6 +14,7 @@ definition, an equi-join with the overlap as residual.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,7 +136,7 @@ def threshold_reached(
     order: Sequence[Column],
     amount: str,
     target: str,
-    tolerance: float,
+    tolerance: Decimal,
     value: str,
 ) -> DataFrame:
     """Per group, `value` of the first row (in `order`) at which the running sum of

@@ -46,6 +46,8 @@ LAYOUTS: dict[str, tuple[str | None, str, tuple[str, ...]]] = {
     "loan_fact": ("disbursed_date", "month", ("loan_type_id", "borrower_customer_id")),
     "installment_fact": ("due_date", "month", ("loan_id",)),
     "repayment_fact": ("paid_date", "month", ("loan_id",)),
+    "repayment_fact_with_segments": ("paid_date", "month", ("loan_id",)),
+    "installment_fact_with_segments": ("due_date", "month", ("loan_id",)),
     "funding_fact": ("funded_date", "month", ("lender_customer_id",)),
     "daily_snapshot": ("snapshot_date", "day", ("loan_id",)),
     "delinquency_mart": ("snapshot_date", "day", ("loan_type_id",)),
@@ -81,7 +83,10 @@ def warehouse_build(w: Warehouse, root: str) -> DataFrame:
     for name, df in w.cleaned().items():
         w.replace(_attr_of(name), store_table(spark, df, os.path.join(root, "staging", name)))
     stored: dict[str, DataFrame] = {}
+    stored |= {name: getattr(w, attr) for name, attr in _CLEAN_ATTRS.items()}
     stored["customer_dimension"] = customer_versions_build(w, root)
+    stored["loan_type_dimension"] = store_table(spark, w.loan_types, os.path.join(root, "loan_type_dimension"))
+    stored["partner_dimension"] = store_table(spark, w.partners, os.path.join(root, "partner_dimension"))
     for name, attr in (
         ("loan_fact", "loan_fact"),
         ("installment_fact", "installments"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,7 +237,3 @@ def customer_dimension(versions: DataFrame, first_channel: DataFrame) -> DataFra
     return versions.join(
         first_channel.select("customer_id", "origination_channel"), "customer_id", "left"
     ).select(*ordered)
-
-
-def start_of(day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(day, dt.time())

@@ -95,7 +95,7 @@ def installment_fact(schedule: DataFrame, allocation: DataFrame, cfg: WarehouseC
         [F.col("paid_at"), F.col("repayment_id")],
         "allocated_amount",
         "due_amount",
-        cfg.amount_tolerance,
+        cfg.tolerance,
         "paid_date",
     ).withColumnRenamed("paid_date", "fully_paid_date")
     j = schedule.join(paid, ["loan_id", "schedule_id"], "left").join(full, ["loan_id", "schedule_id"], "left")
@@ -292,7 +292,7 @@ def funding_fact(
         "committed_amount",
         "fund_ratio",
         settled_amount.alias("settled_amount"),
-        (settled_amount >= F.col("committed_amount") - F.lit(cfg.amount_tolerance)).alias("is_fully_settled"),
+        (settled_amount >= F.col("committed_amount") - F.lit(cfg.tolerance)).alias("is_fully_settled"),
         (F.col("current_status_name") == "disbursed").alias("is_loan_active"),
         (F.coalesce(F.col("outstanding_principal"), F.lit(0.0)) * F.col("fund_ratio").cast("double")).alias(
             "current_exposure_amount"

@@ -39,7 +39,3 @@ def loan_milestones(movements: DataFrame, statuses: DataFrame) -> DataFrame:
         *[f"{s}_at" for s in MILESTONE_ORDER],
         F.coalesce(*[F.col(f"{s}_at") for s in CLOSING_PRIORITY]).alias("closed_at"),
     )
-
-
-def status_names_of_vocabulary() -> list[str]:
-    return [name for _, name, _ in MOVEMENT_STATUSES]

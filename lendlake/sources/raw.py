@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lendlake.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 
 
-def _source_path(root: str, name: str, fmt: str) -> str:
+def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
@@ -66,7 +66,7 @@ def load_sources(
     names: tuple[str, ...] = SOURCE_NAMES,
 ) -> dict[str, DataFrame]:
     """All raw sources under one folder, as {name: DataFrame}, lazily."""
-    return {n: read_source(spark, _source_path(root, n, fmt), n, fmt) for n in names}
+    return {n: read_source(spark, source_path(root, n, fmt), n, fmt) for n in names}
 
 
 def register_sources(sources: Mapping[str, DataFrame], prefix: str = "raw_") -> None:

@@ -9,8 +9,9 @@ other loans is carried over unchanged.
 
 Every micro-batch writes a new generation (transfers seen and the fact) and then
 records it with its batch id.  Spark's checkpoint makes the source resume after
-a stop; a batch that Spark replays after a failure finds its generation already
-recorded and is skipped, so nothing is lost or applied twice.
+a stop.  Transfers already seen change nothing, so a batch that Spark replays after
+a failure, or a stream that starts over with a new checkpoint, loses and doubles
+nothing.
 """
 
 from __future__ import annotations
@@ -47,17 +48,14 @@ def _gen_dir(store: str, gen: int) -> str:
     return os.path.join(store, f"generation={gen:09d}")
 
 
-def _last(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
+def _last(spark: SparkSession, store: str) -> int | None:
     marks = _marks(spark, store)
-    if marks is None:
-        return None, None
-    row = marks.agg(F.max("generation").alias("g"), F.max("batch_id").alias("b")).collect()[0]
-    return row.g, row.b
+    return None if marks is None else marks.agg(F.max("generation")).first()[0]
 
 
 def read_payment_fact(spark: SparkSession, store: str) -> DataFrame:
     """The payment fact as of the last recorded micro-batch."""
-    gen, _ = _last(spark, store)
+    gen = _last(spark, store)
     if gen is None:
         raise FileNotFoundError(f"no payment fact has been recorded under {store}")
     return spark.read.parquet(os.path.join(_gen_dir(store, gen), "payment_fact"))
@@ -71,10 +69,8 @@ def apply_payment_batch(
     batch_id: int,
     cfg: WarehouseConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Merge one batch of raw repayment rows into the stored payment fact (idempotent per batch id)."""
-    gen, last_batch = _last(spark, store)
-    if last_batch is not None and batch_id <= last_batch:
-        return
+    """Merge one batch of raw repayment rows into the stored payment fact ; applying a batch again changes nothing."""
+    gen = _last(spark, store)
     new = clean_repayment(raw_batch, cfg)
     if gen is None:
         seen = new

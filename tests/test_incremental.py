@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 
+from lendlake import jobs
 from lendlake.plans.customer_merge import merge_customer_batch
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
 from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
@@ -94,3 +95,28 @@ def test_streamed_payments_equal_the_batch_fact(spark, small):
     got = rows(read_payment_fact(spark, store).select(*w.repayment_fact.columns))
     assert 0 < first <= len(got)
     assert got == expected
+
+
+def test_a_new_checkpoint_on_a_kept_store_loses_no_payment(spark, small):
+    w = Warehouse.from_folder(spark, small)
+    payments = load_sources(spark, small, names=("repayment",))["repayment"]
+    base = _fresh()
+    inbox, store = os.path.join(base, "inbox"), os.path.join(base, "store")
+    early = F.col("paid_at") < F.lit(dt.datetime(2026, 2, 1))
+    for i, part in enumerate((payments.filter(early), payments.filter(~early))):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        checkpoint = os.path.join(base, f"checkpoint{i}")
+        start_payment_stream(spark, inbox, w.schedule, store, checkpoint).awaitTermination()
+    assert rows(read_payment_fact(spark, store).select(*w.repayment_fact.columns)) == rows(w.repayment_fact)
+
+
+def test_jobs_see_replaced_extracts(spark, small):
+    folder = os.path.join(_fresh(), "extracts")
+    sources = load_sources(spark, small)
+    for name, df in sources.items():
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    before = jobs.clean_loan(spark, folder).count()
+    more = sources["loan"].withColumn("loan_id", F.concat(F.lit("again"), "loan_id"))
+    more.write.mode("append").parquet(os.path.join(folder, "loan.parquet"))
+    assert jobs.clean_loan(spark, folder).count() == 2 * before
+    jobs.release_shared()
