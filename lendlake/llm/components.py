@@ -27,7 +27,7 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node with an edge; root is the smallest node it can reach.
+    """(node, root) for every node that reaches a smaller one; root is the smallest of them.
 
     edges has two long columns a and b, in any order and with repeats.  The number
     of edges never grows, and each round is stored in the shared work folder.  An

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = 64
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -41,9 +43,12 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     are.  A page made of boilerplate only keeps its row, with an empty text.
     """
     common = boilerplate_lines(docs, host_col, text_col, max_share, min_pages)
-    common = common.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
+    # A site may hold a large part of all pages: its pages are spread over SPREAD join keys.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")
+    common = common.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"), spread)
+    part = F.pmod(F.xxhash64(docs[text_col]), F.lit(SPREAD))
     lines = _lines(F.col(text_col).cast("string"))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_lines", _line_key(x)))
     text = F.when(F.col("_lines").isNull() | (F.size(kept) == F.size(lines)), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(common, docs[host_col] == common["_host"], "left")
+    joined = docs.join(common, (docs[host_col] == common["_host"]) & (part == common["_part"]), "left")
     return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
