@@ -2,7 +2,8 @@
 
 A menu or a licence line is common on its own site and may be rare elsewhere, so a
 line's share of pages is taken per host: the pages of the host that contain it over
-all pages of the host.
+all pages of the host.  Pages with the same lines count once, so a page that was
+copied many times does not turn its own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -21,21 +22,22 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.02, min_pages: int = 5) -> DataFrame:
-    """(host, lines): per host, the keys of lines on at least min_pages and over max_share of its pages.
+def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
+    """(host, lines): per host, the keys of lines on at least min_pages and over max_share of its different pages.
 
     The number of such lines is at most the host's mean lines per page over max_share.
     """
     pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).cast("string").alias("text")).where("host is not null")
     written = F.filter(_lines(F.col("text")), lambda x: F.trim(x) != "")
     keys = F.array_distinct(F.transform(written, _line_key))
-    found = pages.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    pages = pages.select("host", keys.alias("keys")).distinct()
+    found = pages.select("host", F.explode("keys").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     total = pages.groupBy("host").agg(F.count("*").alias("pages"))
     common = found.where(F.col("n") >= min_pages).join(total, "host").where(F.col("n") > max_share * F.col("pages"))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.02, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
     """The same rows and columns, the text without its host's boilerplate lines.
 
     Lines count as equal without surrounding spaces; blank lines stay.  Null texts,
