@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.storage import stored
 from lendlake.llm.words import mix, slices
 
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 8 << 20
 _START, _END = np.uint64(2), np.uint64(4)
 #: Statistics for the weights: quarter powers of two of a ratio and of a count, and whole ones of the context's count.
 _FINE, _LEVELS, _BUCKETS = 4, 256, 48
@@ -53,6 +53,7 @@ class _Ngrams:
         before[ends[:-1]] = _START
         pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | np.uint64(1)
         keys, where = np.unique(np.concatenate([word, pair]), return_inverse=True)
+        where = where.astype(np.int32)
         return cls(keys, where[: len(word)], where[len(word) :], ends)
 
 
@@ -65,10 +66,9 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _bucket_bounds(keys: np.ndarray, n: int) -> np.ndarray:
-    """Where each of n equal ranges of keys begins, and the end."""
-    borders = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
+def _buckets(keys: np.ndarray, n: int) -> np.ndarray:
+    """Which of n equal ranges each key lies in."""
+    return (keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
 
 
 def _ask(n_buckets: int):
@@ -76,8 +76,9 @@ def _ask(n_buckets: int):
         grams = _Ngrams.of(block.column("text").combine_chunks())
         learn = np.repeat(block.column("learn").to_numpy(), np.diff(grams.ends, prepend=0))
         uses = np.bincount(grams.word[learn], minlength=len(grams.keys)) + np.bincount(grams.pair[learn], minlength=len(grams.keys))
-        at = _bucket_bounds(grams.keys, n_buckets)
-        spans = [(i, a, b) for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a]
+        bucket = _buckets(grams.keys, n_buckets)
+        begin = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]))
+        spans = list(zip(bucket[begin].tolist(), begin, np.append(begin[1:], len(bucket)), strict=True))
         return pa.table({
             "bucket": pa.array([i for i, _, _ in spans], pa.int32()),
             "block": pa.array([block.column("block")[0].as_py()] * len(spans), pa.int32()),
