@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
-from lendlake.plans import builds, checks, marts, segments
+from lendlake.plans import builds, checks, marts, portfolio, segments
 from lendlake.plans.customer_merge import merge_customer_batch
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
 from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
@@ -351,6 +351,25 @@ def lender_settlement_aging(spark: SparkSession, root: str) -> DataFrame:
     return segments.lender_settlement_aging(_wh(spark, root))
 
 
+def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.delinquency_roll_rates(_wh(spark, root))
+
+
+def lender_portfolio_quality(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.lender_portfolio_quality(_wh(spark, root))
+
+
+def lender_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.lender_monthly_returns(_wh(spark, root))
+
+
+def loan_movement_fact_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the status transitions by month of the move; return them read back."""
+    w = _wh(spark, root)
+    name = "loan_movement_fact"
+    return builds.build_table(w, name, portfolio.loan_movement_fact(w), job_dir(spark, name))
+
+
 def warehouse_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Full build: every cleaned table, dimension, fact and mart, then the quality
     report, stored under `out_dir`; one row per stored table with its row count."""
@@ -389,9 +408,9 @@ check_schedule_principal = _check(checks.schedule_principal)
 check_snapshot_outstanding = _check(checks.snapshot_outstanding)
 check_written_off_balance = _check(checks.written_off_balance)
 check_unique_grains = _check(checks.unique_grains)
+check_built_tables = _check(checks.built_tables)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of every configured check; shared tables are stored once and re-read."""
-    w = Warehouse.from_folder(spark, root, store_dir=job_dir(spark, "quality_report"))
-    return checks.quality_report(w)
+    """Violation counts of every configured check, over the session's shared tables."""
+    return checks.quality_report(_wh(spark, root))

@@ -36,11 +36,12 @@ def duplicate_grains(df: DataFrame, cols: Sequence[str], table_name: str) -> Dat
     )
 
 
-def null_values(df: DataFrame, column: str, table_name: str, row_key: Column) -> DataFrame:
-    """One row per NULL in `column`: (table_name, column_name, row_key)."""
-    return df.filter(F.col(column).isNull()).select(
+def null_values(df: DataFrame, columns: Sequence[str], table_name: str, row_key: Column) -> DataFrame:
+    """One row per NULL in any of `columns`, in one pass: (table_name, column_name, row_key)."""
+    empty = F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in columns))
+    return df.select(
         F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
+        F.explode(F.filter(empty, lambda c: c.isNotNull())).alias("column_name"),
         row_key.cast("string").alias("row_key"),
     )
 
@@ -65,6 +66,24 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
     )
 
 
+def key_counts(df: DataFrame, column: str) -> DataFrame:
+    """(rows_checked, violations): all rows, and non-NULL values found on more than one of them."""
+    values = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    return _counts(values, F.when((F.col("n") > 1) & F.col("value").isNotNull(), 1))
+
+
+def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """(rows_checked, violations): all child rows, and those whose non-NULL value no parent has."""
+    parents = parent.select(F.col(parent_column).alias("value")).distinct().withColumn("known", F.lit(True))
+    values = child.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n")).join(parents, "value", "left")
+    return _counts(values, F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("n")))
+
+
+def _counts(values: DataFrame, violations: Column) -> DataFrame:
+    none = F.lit(0).cast("long")
+    return values.agg(F.coalesce(F.sum("n"), none).alias("rows_checked"), F.coalesce(F.sum(violations), none).alias("violations"))
+
+
 def violation_count(name: str, severity: str, violations: DataFrame) -> DataFrame:
     """One report row for a check: its name, severity and number of violating rows."""
     return violations.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(

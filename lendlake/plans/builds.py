@@ -48,6 +48,7 @@ LAYOUTS: dict[str, tuple[str | None, str, tuple[str, ...]]] = {
     "repayment_fact": ("paid_date", "month", ("loan_id",)),
     "repayment_fact_with_segments": ("paid_date", "month", ("loan_id",)),
     "installment_fact_with_segments": ("due_date", "month", ("loan_id",)),
+    "loan_movement_fact": ("moved_date", "month", ("loan_id",)),
     "funding_fact": ("funded_date", "month", ("lender_customer_id",)),
     "daily_snapshot": ("snapshot_date", "day", ("loan_id",)),
     "delinquency_mart": ("snapshot_date", "day", ("loan_type_id",)),

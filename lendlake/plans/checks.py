@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.scalars import MONEY
 from lendlake.operators.quality import (
-    duplicate_grains, duplicate_keys, null_values, orphans, report, values_outside, violation_count,
+    duplicate_grains, duplicate_keys, key_counts, null_values, orphan_counts, orphans, report, values_outside, violation_count,
 )
 from lendlake.plans.dimensions import MOVEMENT_STATUSES
 from lendlake.plans.warehouse import Warehouse
@@ -72,11 +72,10 @@ def required_values(w: Warehouse) -> DataFrame:
         ("installment_fact", w.installments, ("schedule_id",), F.col("loan_id")),
         ("repayment_fact", w.repayment_fact, ("repayment_allocation_key", "allocated_amount"), F.col("repayment_id")),
         ("funding_fact", w.funding_fact, ("fund_id", "lender_customer_key"), F.col("fund_id")),
-        ("daily_snapshot", snap, ("snapshot_date",), F.col("loan_id")),
-        ("customer_360", w.customer_loan_outcomes, ("customer_id",), F.col("customer_key")),
+        ("daily_snapshot", snap, ("snapshot_date", "loan_id"), F.col("loan_id")),
+        ("customer_360", w.customer_360, ("customer_id",), F.col("customer_key")),
     )
-    parts = [null_values(df, c, name, key) for name, df, cols, key in specs for c in cols]
-    return _union(parts)
+    return _union([null_values(df, cols, name, key) for name, df, cols, key in specs])
 
 
 def repayment_mode_values(w: Warehouse) -> DataFrame:
@@ -254,6 +253,35 @@ def unique_grains(w: Warehouse) -> DataFrame:
     return _union([duplicate_grains(df, cols, name) for name, df, cols in specs])
 
 
+def built_tables(w: Warehouse) -> DataFrame:
+    """Keys, relationships and status names of the built tables: one row per check, also when nothing is wrong."""
+    tables = {
+        "fact_loan": w.loan_fact, "fact_repayment_schedule": w.installments, "fact_repayment": w.repayment_fact,
+        "fact_funding": w.funding_fact, "fact_loan_daily_snapshot": w.daily_snapshot, "dim_customer": w.customer_dimension,
+        "dim_date": w.calendar, "dim_loan_type": w.loan_types, "dim_movement_status": w.status_dimension,
+        "dim_partner": w.partners, "mart_customer_360": w.customer_360,
+    }
+    keys = {
+        "fact_loan": "loan_id", "fact_repayment_schedule": "schedule_id", "fact_repayment": "repayment_allocation_key",
+        "fact_funding": "fund_id", "dim_customer": "customer_key", "dim_date": "date_day", "dim_loan_type": "loan_type_id",
+        "dim_movement_status": "movement_id", "dim_partner": "partner_id", "mart_customer_360": "customer_id",
+    }
+    links = (
+        ("fact_loan", "borrower_customer_key", "dim_customer"), ("fact_funding", "lender_customer_key", "dim_customer"),
+        ("fact_loan", "loan_type_id", "dim_loan_type"), ("fact_loan", "partner_id", "dim_partner"),
+        ("fact_loan", "current_movement_id", "dim_movement_status"), ("fact_loan_daily_snapshot", "snapshot_date", "dim_date"),
+    )
+    names = w.spark.createDataFrame([(n,) for n in (*(s for _, s, _ in MOVEMENT_STATUSES), "unmapped", "unknown")], "name string")
+    found = [("unique", t, c, key_counts(tables[t], c)) for t, c in keys.items()]
+    found += [("relationship", t, c, orphan_counts(tables[t], c, tables[p], keys[p])) for t, c, p in links]
+    found.append(("accepted_values", "dim_movement_status", "status_name",
+                  orphan_counts(w.status_dimension, "status_name", names, "name")))
+    return _union([
+        n.select(F.lit(kind).alias("check_type"), F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "rows_checked", "violations")
+        for kind, t, c, n in found
+    ])
+
+
 # Every configured check: (name, severity, violations).
 CHECKS: tuple[tuple[str, str, Callable[[Warehouse], DataFrame]], ...] = (
     ("unique_keys", "error", unique_keys),

@@ -56,14 +56,16 @@ def write_snapshot_range(
     end_date: dt.date,
     batch_days: int = 31,
     stop_after_batches: int | None = None,
+    restate_days: int = 0,
 ) -> int:
     """Write the snapshot days of [start_date, end_date] not yet recorded; returns batches written.
 
     `stop_after_batches` ends the run early after that many batches, as a
-    scheduler's time limit would.
+    scheduler's time limit would.  `restate_days` writes the last so many days of the
+    range again although they are recorded, to take in payments that came late.
     """
     spark = w.spark
-    done = completed_days(spark, table_path)
+    done = {d for d in completed_days(spark, table_path) if (end_date - d).days >= restate_days}
     n = (end_date - start_date).days + 1
     pending = [start_date + dt.timedelta(days=i) for i in range(n)]
     pending = [d for d in pending if d not in done]

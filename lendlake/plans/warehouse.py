@@ -242,7 +242,8 @@ class Warehouse:
 
     @cached_property
     def daily_snapshot(self) -> DataFrame:
-        return self.keep(self.snapshot())
+        """The published columns of the snapshot, which is computed and kept once."""
+        return self.segment_snapshot.select(*snapshot.SNAPSHOT_COLUMNS)
 
     @cached_property
     def segment_snapshot(self) -> DataFrame:
