@@ -190,6 +190,14 @@ def repayment_allocation(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).allocation
 
 
+def netted_repayment_allocation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The allocation after reversals took their money back from earlier payments.
+
+    Reversal money that met no payment is stored beside it, as unmatched_reversals.
+    """
+    return builds.netted_allocation_build(_wh(spark, root), out_dir or job_dir(spark, "netted_allocation"))
+
+
 def repayment_fact(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).repayment_fact
 
@@ -377,6 +385,14 @@ def warehouse_build(spark: SparkSession, root: str, out_dir: str | None = None)
     return builds.warehouse_build(w, out_dir or job_dir(spark, "warehouse"))
 
 
+def warehouse_build_from_csv(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Full build from CSV extracts (<source>.csv with a header line) into out_dir.
+
+    A later run into the same folder replaces its tables as one; returns the rows stored per table.
+    """
+    return builds.replace_warehouse(Warehouse.from_folder(spark, root, fmt="csv"), out_dir)
+
+
 # checks
 def _check(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:

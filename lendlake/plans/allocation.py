@@ -26,13 +26,41 @@ ALLOCATION_COLUMNS = (
 )
 
 
-def repayment_allocation(schedule: DataFrame, repayments: DataFrame) -> DataFrame:
+def net_payments(repayments: DataFrame) -> DataFrame:
+    """The payments with net_amount, what later reversals leave of each, and unmatched_amount.
+
+    A negative payment is a reversal.  It takes its amount back from the loan's earlier
+    payments that still have money, latest first; unmatched_amount is what exceeds them.
+    Seen as a stack of money, a payment keeps the part of its layer that the stack's
+    height never falls below again, so running sums and minima are enough.
+    """
+    by_time = Window.partitionBy("loan_id").orderBy("paid_at", "repayment_id")
+    forward = Window.partitionBy("loan_id").orderBy("_row")
+    total = F.sum("paid_amount").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    out = repayments.withColumns({"_row": F.row_number().over(by_time), "_total": total})
+    lowest = F.min("_total").over(forward.rowsBetween(Window.unboundedPreceding, 0))
+    out = out.withColumn("_height", F.col("_total") - F.least(lowest, F.lit(0)))
+    out = out.withColumn("_before", F.coalesce(F.lag("_height").over(forward), F.lit(0)))
+    # a running minimum from the last payment backwards is linear, one over the following rows is not
+    backward = Window.partitionBy("loan_id").orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, 0)
+    kept = F.greatest(F.min("_height").over(backward) - F.col("_before"), F.lit(0))
+    unmatched = F.greatest(-(F.col("_before") + F.col("paid_amount")), F.lit(0))
+    return out.select(
+        *repayments.columns,
+        F.when(F.col("paid_amount") > 0, kept).otherwise(0).cast(MONEY).alias("net_amount"),
+        F.when(F.col("paid_amount") < 0, unmatched).otherwise(0).cast(MONEY).alias("unmatched_amount"),
+    )
+
+
+def repayment_allocation(schedule: DataFrame, repayments: DataFrame, amount_col: str = "paid_amount") -> DataFrame:
     """One row per payment and installment (or overflow) whose slices overlap.
 
     allocated_principal and allocated_interest split the allocated amount in
     the installment's own proportions (0 when the installment is zero or the
-    row is overflow).
+    row is overflow).  amount_col is the money to allocate; one other than
+    paid_amount follows it in the result.
     """
+    amounts = ["paid_amount"] if amount_col == "paid_amount" else ["paid_amount", amount_col]
     dues = cumulative_interval(
         schedule.select(
             "loan_id", "schedule_id", "installment_no", "due_date", "due_principal", "due_interest",
@@ -73,7 +101,7 @@ def repayment_allocation(schedule: DataFrame, repayments: DataFrame) -> DataFram
     pays = cumulative_interval(
         repayments.select(
             "loan_id", "repayment_id", "transfer_id", "paid_at", "paid_date", "payment_channel",
-            "paid_amount", F.col("paid_amount").cast(POSITION).alias("_amt"),
+            *amounts, F.col(amount_col).cast(POSITION).alias("_amt"),
         ),
         "loan_id",
         [F.col("paid_at"), F.col("repayment_id")],
@@ -100,7 +128,7 @@ def repayment_allocation(schedule: DataFrame, repayments: DataFrame) -> DataFram
         return F.when(F.col("due_amount") > 0, amount.cast("double") * ratio).otherwise(F.lit(0.0))
     return pairs.select(
         "loan_id", "repayment_id", "transfer_id", "paid_at", "paid_date", "payment_channel",
-        "paid_amount", "schedule_id", "installment_no", "due_date", "due_amount",
+        *amounts, "schedule_id", "installment_no", "due_date", "due_amount",
         amount.alias("allocated_amount"),
         share("due_principal").alias("allocated_principal"),
         share("due_interest").alias("allocated_interest"),

@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.plans import checks
+from lendlake.plans.allocation import net_payments, repayment_allocation
 from lendlake.plans.checks import quality_report
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
 from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
 from lendlake.plans.warehouse import Warehouse
+from lendlake.sources.generations import new_folder, publish
 from lendlake.sources.sinks import month_partition_column, write_table
 
 
@@ -63,6 +66,19 @@ def build_table(w: Warehouse, name: str, df: DataFrame, root: str) -> DataFrame:
     return store_table(w.spark, df, os.path.join(root, name), part, grain, cluster)
 
 
+def netted_allocation_build(w: Warehouse, root: str) -> DataFrame:
+    """Net reversals against earlier payments, then allocate what is left of each payment.
+
+    Stores the payments with their net amounts, the reversal money that met no
+    payment (unmatched_reversals), and the allocation, which it returns read back.
+    """
+    payments = store_table(w.spark, net_payments(w.repayments), os.path.join(root, "net_payments"))
+    unmatched = payments.where("unmatched_amount > 0").select("loan_id", "repayment_id", "paid_at", "unmatched_amount")
+    store_table(w.spark, unmatched, os.path.join(root, "unmatched_reversals"))
+    allocated = repayment_allocation(w.schedule, payments.drop("unmatched_amount"), "net_amount")
+    return store_table(w.spark, allocated, os.path.join(root, "allocation"))
+
+
 def customer_versions_build(w: Warehouse, root: str) -> DataFrame:
     """Write the customer dimension clustered by customer_id after its SCD2 checks pass."""
     stored = build_table(w, "customer_dimension", w.customer_dimension, root)
@@ -73,8 +89,8 @@ def customer_versions_build(w: Warehouse, root: str) -> DataFrame:
     return stored
 
 
-def warehouse_build(w: Warehouse, root: str) -> DataFrame:
-    """Build and store every table, then the quality report; one row per stored table.
+def build_tables(w: Warehouse, root: str) -> dict[str, DataFrame]:
+    """Build and store every cleaned table, dimension, fact and mart; each read back from storage.
 
     Shared tables (allocation, customer versions, loan fact, the segment
     snapshot) are stored once and re-read by everything downstream.
@@ -107,16 +123,55 @@ def warehouse_build(w: Warehouse, root: str) -> DataFrame:
     ):
         stored[name] = build_table(w, name, getattr(w, attr), root)
         w.replace(attr, stored[name])
-    report = store_table(spark, quality_report(w), os.path.join(root, "quality_report"))
-    stored["quality_report"] = report
+    return stored
+
+
+def _row_counts(tables: dict[str, DataFrame], count_col: str) -> DataFrame:
     parts = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name, df in stored.items()
+        df.agg(F.count(F.lit(1)).cast("long").alias(count_col)).select(F.lit(name).alias("table_name"), count_col)
+        for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def warehouse_build(w: Warehouse, root: str) -> DataFrame:
+    """Build and store every table, then the quality report; one row per stored table."""
+    stored = build_tables(w, root)
+    stored["quality_report"] = store_table(w.spark, quality_report(w), os.path.join(root, "quality_report"))
+    return _row_counts(stored, "rows")
+
+
+#: Names under which reporting tools know the tables that are not stored under their cleaned source's name.
+PUBLISHED_NAMES = {
+    "customer_dimension": "dim_customer",
+    "calendar": "dim_date",
+    "loan_type_dimension": "dim_loan_type",
+    "status_dimension": "dim_movement_status",
+    "partner_dimension": "dim_partner",
+    "loan_fact": "fact_loan",
+    "installment_fact": "fact_repayment_schedule",
+    "repayment_fact": "fact_repayment",
+    "funding_fact": "fact_funding",
+    "daily_snapshot": "fact_loan_daily_snapshot",
+    "customer_360": "mart_customer_360",
+    "credit_score_segments": "mart_credit_score_by_segment",
+    "delinquency_mart": "mart_delinquency",
+    "loan_performance_mart": "mart_loan_performance",
+}
+
+
+def replace_warehouse(w: Warehouse, store: str) -> DataFrame:
+    """Build all tables and the fixed dimensions, and make them the current build of a folder.
+
+    Readers find the current build with generations.current_folder.  Returns
+    table_name, by its published name, and rows_stored.
+    """
+    root = new_folder(store)
+    stored = build_tables(w, root)
+    for name in ("calendar", "status_dimension"):
+        stored[name] = store_table(w.spark, getattr(w, name), os.path.join(root, name))
+    publish(w.spark, store, root)
+    return _row_counts({PUBLISHED_NAMES.get(name, name): df for name, df in stored.items()}, "rows_stored")
 
 
 _CLEAN_ATTRS = {

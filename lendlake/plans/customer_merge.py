@@ -16,43 +16,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
 from lendlake.plans import dimensions as dims
 from lendlake.plans import staging
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
+from lendlake.sources.generations import current_folder, new_folder, publish
 from lendlake.sources.schemas import SOURCE_SCHEMAS
 
 HISTORY_SOURCES = ("individual", "company", "credit_assessment")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def current_generation(spark: SparkSession, store: str) -> int | None:
-    """Number of the last complete generation, or None for an empty store."""
-    marker = os.path.join(store, "_generations")
-    fs, p = _fs(spark, marker)
-    if not fs.exists(p):
-        return None
-    rows = spark.read.parquet(marker).agg(F.max("generation").alias("g")).collect()
-    return rows[0].g
-
-
-def _gen_dir(store: str, gen: int) -> str:
-    return os.path.join(store, f"generation={gen:06d}")
-
-
 def read_store(spark: SparkSession, store: str) -> tuple[dict[str, DataFrame], DataFrame] | None:
     """Raw rows seen so far and the stored dimension of the current generation."""
-    gen = current_generation(spark, store)
-    if gen is None:
+    base = current_folder(spark, store)
+    if base is None:
         return None
-    base = _gen_dir(store, gen)
     seen = {n: spark.read.schema(SOURCE_SCHEMAS[n]).parquet(os.path.join(base, n)) for n in HISTORY_SOURCES}
     dim = spark.read.parquet(os.path.join(base, "customer_versions"))
     return seen, dim
@@ -75,7 +54,6 @@ def merge_customer_batch(
 ) -> DataFrame:
     """Merge one batch of raw individual, company and credit_assessment rows; returns the new dimension."""
     state = read_store(spark, store)
-    gen = 0 if state is None else current_generation(spark, store) + 1
     batch = {n: batch[n].select(*SOURCE_SCHEMAS[n].fieldNames()) for n in HISTORY_SOURCES}
     if state is None:
         seen = {n: batch[n].distinct() for n in HISTORY_SOURCES}
@@ -95,9 +73,9 @@ def merge_customer_batch(
         fresh_ids = [fresh(n, k) for n, k in keys]
         affected = fresh_ids[0].unionByName(fresh_ids[1]).unionByName(fresh_ids[2]).distinct()
 
-    base = _gen_dir(store, gen)
+    base = new_folder(store)
     for n in HISTORY_SOURCES:
-        seen[n].write.mode("overwrite").parquet(os.path.join(base, n))
+        seen[n].write.parquet(os.path.join(base, n))
     seen = {n: spark.read.schema(SOURCE_SCHEMAS[n]).parquet(os.path.join(base, n)) for n in HISTORY_SOURCES}
 
     if affected is None:
@@ -113,8 +91,7 @@ def merge_customer_batch(
         new_dim = kept.unionByName(rebuilt)
     (
         new_dim.repartitionByRange("customer_id").sortWithinPartitions("customer_id", "sequence_no")
-        .write.mode("overwrite").parquet(os.path.join(base, "customer_versions"))
+        .write.parquet(os.path.join(base, "customer_versions"))
     )
-    marker = spark.createDataFrame([(gen,)], T.StructType([T.StructField("generation", T.IntegerType())]))
-    marker.write.mode("append").parquet(os.path.join(store, "_generations"))
+    publish(spark, store, base)
     return spark.read.parquet(os.path.join(base, "customer_versions"))

@@ -21,6 +21,12 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
+#: How CSV extracts are read: quotes are doubled inside quoted text, which may hold line
+#: breaks; nothing between two commas is NULL, and "" is an empty text.  Text that may
+#: span lines keeps a file in one task, so large extracts should come in several files.
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
+
+
 def _csv_timestamp(c: str) -> F.Column:
     """CSV times may carry a 'T' separator and a 'Z' suffix; both mean the same instant."""
     s = F.regexp_replace(F.trim(F.col(c)), r"[Zz]$", "")
@@ -45,7 +51,7 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt != "csv":
         raise ValueError(f"unsupported source format: {fmt}")
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.TimestampNTZType):
