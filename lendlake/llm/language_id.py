@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lendlake.llm.words import slices
 
@@ -159,31 +160,36 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, net: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, lang_pred and score.
+def identify(docs: DataFrame, net: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text", carried: list[str] | None = None) -> DataFrame:
+    """One row per input row: the carried columns (by default the id), lang_pred and score.
 
     All windows of the whole text vote with their probabilities, each by its size;
     score is the winner's share.  A null text, or one without a letter, is
     undetermined with score 0, and so is every text without a network.
     """
-    text = F.col(text_col).cast("string")
-    kept = docs.select(F.col(id_col).alias("id"), F.when(has_letter(text), text).alias("text"))
-    kind = kept.schema["id"].dataType.simpleString()
+    kept = docs.select(*(carried or [id_col]))
+    names, text = kept.columns, F.col(text_col).cast("string")
+    # A carried text is sent to the network's workers once, not twice.
+    at = names.index(text_col) if text_col in names and dict(kept.dtypes)[text_col] == "string" else len(names) + 1
+    sent = docs.select(*names, has_letter(text).alias("_has_letter"), *([text.alias("_text")] if at > len(names) else []))
+    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             langs, scores = [], [np.zeros(0)]
-            for s in slices(b.column("text"), lower=True):
+            for s in slices(b.column(at), lower=True):
                 votes = np.zeros((len(s.n_words), len(net.languages) if net else 1))
                 start, size, of = windows(s.buf, s.bounds)
                 for i in range(0, len(start) if net else 0, _WINDOWS):
                     part = slice(i, i + _WINDOWS)
                     p = net.probabilities(net.strongest(_filled(s.buf, start[part], size[part])))
                     np.add.at(votes, of[part], p * size[part][:, None])
+                votes[~b.column(len(names)).slice(s.first, len(votes)).to_numpy(zero_copy_only=False)] = 0
                 total = votes.sum(1)
                 best = votes.argmax(1)
                 langs += [net.languages[k] if t > 0 else UNDETERMINED for k, t in zip(best, total, strict=True)]
                 scores.append(votes[np.arange(len(best)), best] / np.maximum(total, 1e-9))
-            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(langs, pa.string()), pa.array(np.minimum(np.concatenate(scores), 1.0))], ["id", "lang_pred", "score"])
+            found = [pa.array(langs, pa.string()), pa.array(np.minimum(np.concatenate(scores), 1.0))]
+            yield pa.RecordBatch.from_arrays([*b.columns[: len(names)], *found], [*names, "lang_pred", "score"])
 
-    return kept.mapInArrow(vote, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return sent.mapInArrow(vote, schema)
