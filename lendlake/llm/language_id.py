@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -151,8 +151,10 @@ def learn(docs: DataFrame, id_col: str, text_col: str = "text", lang_col: str =
         most = F.when(F.col(lang_col) == lang, F.lit(int(min(1.0, 1.2 * max_examples / len(counts) / n) * 1_000_003))).otherwise(most)
     middle = F.greatest(F.lit(1), ((F.length(text_col) - example_chars) / 2).cast("int"))
     rows = known.where(place < most).select(lang_col, F.substring(F.col(text_col), middle, F.lit(example_chars)), place.alias("place"))
-    rows = rows.orderBy("place", lang_col).limit(max_examples).collect()
-    return train([r[1] for r in rows], [r[0] for r in rows])
+    rows = rows.toDF("lang", "text", "place")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    rows = rows.withColumn("nth", nth).where(F.col("nth") <= max(1, max_examples // len(counts))).orderBy("place", "lang", "text").collect()
+    return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
 def has_letter(text: Column) -> Column:
