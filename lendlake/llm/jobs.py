@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm import (
@@ -19,6 +19,7 @@ from lendlake.llm import (
     secret_scan,
     sentencepiece_viterbi,
     simhash,
+    source_mixing,
     token_counts,
     url_filters,
 )
@@ -147,3 +148,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     found = lm_scoring.score_texts(docs, ~held_out)
     return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Weights of the sources in the order of their names, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix by SOURCE_WEIGHTS takes from each document, a document three times at most."""
+    docs = _table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS) + 1)
+    mixed = source_mixing.mix_sources(docs, docs.select("source").distinct().withColumn("weight", weight), max_repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
