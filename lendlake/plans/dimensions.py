@@ -204,7 +204,7 @@ def unknown_customer(spark: SparkSession, schema: T.StructType) -> DataFrame:
     values.update(
         customer_key=UNKNOWN_CUSTOMER_KEY, customer_id="UNKNOWN", sequence_no=1, entity_type="unknown",
         customer_name="Unknown customer", is_borrower=False, is_lender=False, customer_role="none",
-        valid_from=OPEN_START, valid_to=OPEN_END, is_current=True,
+        source_created_at=OPEN_START, source_updated_at=OPEN_START, valid_from=OPEN_START, valid_to=OPEN_END, is_current=True,
     )
     nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
     return spark.createDataFrame([tuple(values[c] for c in schema.fieldNames())], nullable)

@@ -165,10 +165,8 @@ def loan_money_totals(
         .join(pay, "loan_id", "left")
     )
     paid_principal = F.coalesce("_paid_principal", F.lit(0.0))
-    residual = F.when(
-        F.col("nominal_loan").isNotNull(),
-        F.greatest(F.col("nominal_loan").cast("double") - paid_principal, F.lit(0.0)),
-    )
+    # greatest skips NULL, so a loan without an amount owes nothing
+    residual = F.greatest(F.col("nominal_loan").cast("double") - paid_principal, F.lit(0.0))
     return j.select(
         "loan_id",
         F.coalesce("_lenders", F.lit(0)).cast("long").alias("lender_count"),

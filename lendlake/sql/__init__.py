@@ -1,8 +1,9 @@
 """SQL statements of the warehouse tables, restated from their definitions (DuckDB dialect).
 
-They run over views named after the raw sources and serve as an independent
-statement of what each Spark job returns: plain joins and correlated sums where
-the jobs use windows and interval arithmetic.  `statement(name)` gives one
+They run over views named after the raw sources and, where a table builds on
+them, the stored tables loan_milestones and repayment_allocation.  They serve as an
+independent statement of what each Spark job returns: plain joins and correlated sums where the
+jobs use windows and interval arithmetic.  `statement(name)` gives one
 complete statement; `names()` lists the tables that have one.
 """
 

@@ -8,6 +8,7 @@ import datetime as dt
 
 from conftest import d, rows, ts, warehouse
 
+from lendlake.plans import checks
 from lendlake.plans.staging import clean_company
 from lendlake.sources.schemas import SOURCE_SCHEMAS
 
@@ -190,3 +191,47 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert out["UTC"] == out["Asia/Tokyo"] == out["America/Los_Angeles"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_unknown_customer_dates_from_1900(spark):
+    w = warehouse(spark, individual=[person("2024-11-21 07:00:00")])
+    unknown = w.customer_versions.filter("customer_id = 'UNKNOWN'").first()
+    assert (unknown.source_created_at, unknown.source_updated_at, unknown.valid_from) == (dt.datetime(1900, 1, 1),) * 3
+    assert unknown.customer_name == "Unknown customer" and unknown.email is None
+
+
+def test_first_time_of_each_status_and_what_closes_a_loan(spark):
+    def moves(loan, *steps):
+        return [dict(id=f"{loan}{i}", loan_id=loan, movement_id=m, created_at=ts(f"2025-01-{day:02} 10:00:00"), updated_at=ts("2025-09-01 00:00:00"))
+                for i, (m, day) in enumerate(steps)]
+
+    w = warehouse(spark, loan_movement=[
+        *moves("TWICE", ("1", 1), ("5", 9), ("5", 4), ("7", 20), ("6", 25)),
+        *moves("WRITTEN", ("1", 1), ("3", 2), ("5", 3), ("7", 20)),
+        *moves("REFUSED", ("3", 5), ("8", 2)),
+    ])
+    got = rows(w.milestones, "loan_id", "current_movement_id", "requested_at", "disbursed_at", "repaid_at", "written_off_at", "closed_at")
+    day = {n: ts(f"2025-01-{n:02} 10:00:00") for n in (1, 3, 4, 5, 20, 25)}
+    assert got == [
+        ("REFUSED", "3", None, None, None, None, day[5]),
+        ("TWICE", "6", day[1], day[4], day[25], day[20], day[25]),
+        ("WRITTEN", "7", day[1], day[3], None, day[20], day[20]),
+    ]
+
+
+def test_loans_without_an_amount_owe_nothing(spark):
+    def loan(loan_id, amount):
+        return dict(loan_id=loan_id, borrower_account_id="IND1", loan_type_id="LT01", tenor=1, nominal_request=100.0, nominal_loan=amount,
+                    repayment_mode="lump_sum", created_at=ts("2025-01-01 00:00:00"), updated_at=ts("2025-01-01 00:00:00"))
+
+    def moved(loan_id, status):
+        return dict(id=loan_id + status, loan_id=loan_id, movement_id=status, created_at=ts("2025-01-02 00:00:00"), updated_at=ts("2025-01-02 00:00:00"))
+
+    w = warehouse(
+        spark, loan=[loan("OUT", None), loan("LOST", None), loan("LOST100", 100.0), loan("NEW", None)],
+        loan_movement=[moved("OUT", "5"), moved("LOST", "5"), moved("LOST", "7"), moved("LOST100", "7"), moved("NEW", "1")],
+    )
+    for table in (w.money_totals, w.loan_fact):
+        assert rows(table, "loan_id", "outstanding_principal", "written_off_amount") == [
+            ("LOST", 0.0, 0.0), ("LOST100", 0.0, 100.0), ("NEW", None, 0.0), ("OUT", 0.0, 0.0)]
+    assert rows(checks.written_off_balance(w), "loan_id") == [("LOST",)]
