@@ -100,7 +100,7 @@ def build_tables(w: Warehouse, root: str) -> dict[str, DataFrame]:
     for name, df in w.cleaned().items():
         w.replace(_attr_of(name), store_table(spark, df, os.path.join(root, "staging", name)))
     stored: dict[str, DataFrame] = {}
-    stored |= {name: getattr(w, attr) for name, attr in _CLEAN_ATTRS.items()}
+    stored |= {name: getattr(w, attr) for name, attr in CLEAN_ATTRS.items()}
     stored["customer_dimension"] = customer_versions_build(w, root)
     stored["loan_type_dimension"] = store_table(spark, w.loan_types, os.path.join(root, "loan_type_dimension"))
     stored["partner_dimension"] = store_table(spark, w.partners, os.path.join(root, "partner_dimension"))
@@ -174,7 +174,7 @@ def replace_warehouse(w: Warehouse, store: str) -> DataFrame:
     return _row_counts({PUBLISHED_NAMES.get(name, name): df for name, df in stored.items()}, "rows_stored")
 
 
-_CLEAN_ATTRS = {
+CLEAN_ATTRS = {
     "clean_loan": "loans",
     "clean_loan_movement": "movements",
     "clean_disbursement": "disbursements",
@@ -191,4 +191,4 @@ _CLEAN_ATTRS = {
 
 
 def _attr_of(clean_name: str) -> str:
-    return _CLEAN_ATTRS[clean_name]
+    return CLEAN_ATTRS[clean_name]
