@@ -1,97 +1,35 @@
 """Incremental upsert of customer saves and assessments into the stored customer dimension.
 
-The store keeps every raw customer save and assessment seen so far (exact
-repeats count once) and the dimension built from them.  A batch of new rows, in
-any order and possibly older than stored versions, is merged by recomputing the
-versions of the affected customers only, from all of their rows, and replacing
-those customers' versions; other customers' versions are carried over as they
-are.  The result equals a full rebuild over all rows seen.  Every merge writes a
-new generation of the store and then records it as current, so a stopped merge
-leaves the previous generation intact, and re-running a batch changes nothing.
+A batch of new rows, in any order and possibly older than stored versions, is merged by
+rebuilding the versions of the customers it changes, from all of their rows.  They take the
+place of those customers' stored versions; the other customers' files stay as they are, but
+for those in the same hash buckets.  The result equals a full rebuild over all rows seen,
+a stopped merge leaves the last state in force, and rows seen before change nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
-from lendlake.plans import dimensions as dims
-from lendlake.plans import staging
-from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
-from lendlake.sources.generations import current_folder, new_folder, publish
-from lendlake.sources.schemas import SOURCE_SCHEMAS
+from lendlake.plans.refresh import SourceUpdate
+from lendlake.sources.buckets import BucketStore, StoreUpdate
 
 HISTORY_SOURCES = ("individual", "company", "credit_assessment")
 
 
-def read_store(spark: SparkSession, store: str) -> tuple[dict[str, DataFrame], DataFrame] | None:
-    """Raw rows seen so far and the stored dimension of the current generation."""
-    base = current_folder(spark, store)
-    if base is None:
-        return None
-    seen = {n: spark.read.schema(SOURCE_SCHEMAS[n]).parquet(os.path.join(base, n)) for n in HISTORY_SOURCES}
-    dim = spark.read.parquet(os.path.join(base, "customer_versions"))
-    return seen, dim
-
-
-def _versions(spark: SparkSession, raw: dict[str, DataFrame], cfg: WarehouseConfig) -> DataFrame:
-    return dims.customer_versions(
-        spark,
-        staging.clean_individual(raw["individual"], cfg),
-        staging.clean_company(raw["company"], cfg),
-        staging.clean_credit_assessment(raw["credit_assessment"]),
-    ).select(*CUSTOMER_VERSION_COLUMNS)
-
-
 def merge_customer_batch(
-    spark: SparkSession,
-    store: str,
-    batch: dict[str, DataFrame],
-    cfg: WarehouseConfig = DEFAULT_CONFIG,
+    spark: SparkSession, store: str, batch: dict[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG, buckets: int = 64
 ) -> DataFrame:
     """Merge one batch of raw individual, company and credit_assessment rows; returns the new dimension."""
-    state = read_store(spark, store)
-    batch = {n: batch[n].select(*SOURCE_SCHEMAS[n].fieldNames()) for n in HISTORY_SOURCES}
-    if state is None:
-        seen = {n: batch[n].distinct() for n in HISTORY_SOURCES}
-        affected = None
-        old_dim = None
-    else:
-        old_seen, old_dim = state
-        seen = {n: old_seen[n].unionByName(batch[n]).distinct() for n in HISTORY_SOURCES}
-
-        def fresh(n: str, k: str) -> DataFrame:
-            # compare the batch only with stored rows of the customers it touches, NULL-safely
-            touched = old_seen[n].join(batch[n].select(k).distinct(), k, "left_semi")
-            cond = [batch[n][c].eqNullSafe(touched[c]) for c in batch[n].columns]
-            return batch[n].join(touched, cond, "left_anti").select(F.col(k).alias("customer_id"))
-
-        keys = (("individual", "id"), ("company", "id"), ("credit_assessment", "customer_id"))
-        fresh_ids = [fresh(n, k) for n, k in keys]
-        affected = fresh_ids[0].unionByName(fresh_ids[1]).unionByName(fresh_ids[2]).distinct()
-
-    base = new_folder(store)
-    for n in HISTORY_SOURCES:
-        seen[n].write.parquet(os.path.join(base, n))
-    seen = {n: spark.read.schema(SOURCE_SCHEMAS[n]).parquet(os.path.join(base, n)) for n in HISTORY_SOURCES}
-
-    if affected is None:
-        new_dim = _versions(spark, seen, cfg)
+    update = StoreUpdate(BucketStore(spark, store, buckets))
+    merge = SourceUpdate(update, batch, cfg)
+    keys = [merge.apply(source) for source in HISTORY_SOURCES]
+    if None in keys:
+        versions, changed = merge.warehouse().customer_versions, None
     else:
-        scoped = {
-            "individual": seen["individual"].join(affected.withColumnRenamed("customer_id", "id"), "id", "left_semi"),
-            "company": seen["company"].join(affected.withColumnRenamed("customer_id", "id"), "id", "left_semi"),
-            "credit_assessment": seen["credit_assessment"].join(affected, "customer_id", "left_semi"),
-        }
-        rebuilt = _versions(spark, scoped, cfg).filter(F.col("customer_id") != "UNKNOWN")
-        kept = old_dim.join(affected, "customer_id", "left_anti")
-        new_dim = kept.unionByName(rebuilt)
-    (
-        new_dim.repartitionByRange("customer_id").sortWithinPartitions("customer_id", "sequence_no")
-        .write.parquet(os.path.join(base, "customer_versions"))
-    )
-    publish(spark, store, base)
-    return spark.read.parquet(os.path.join(base, "customer_versions"))
+        changed = update.keep("_changed", keys[0].union(keys[1]).union(keys[2]).distinct())
+        scoped = merge.warehouse(individuals=changed, companies=changed, assessments=changed)
+        versions = scoped.customer_versions.where("customer_id <> 'UNKNOWN'")
+    update.replace("customer_versions", "customer_id", versions, changed)
+    return update.publish().read("customer_versions")

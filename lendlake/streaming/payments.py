@@ -1,103 +1,48 @@
 """Streaming payment fact: payment transfers read as a stream keep the payment fact current.
 
-Transfers arrive as files, in any order and with repeats.  Each micro-batch
-merges its transfers into the set seen so far (exact repeats count once), finds
-the loans that received a new transfer, and re-allocates those loans only, from
-all of their transfers and their schedule.  A late transfer that sorts before
-transfers already seen therefore moves their allocations too.  The fact of the
-other loans is carried over unchanged.
-
-Every micro-batch writes a new generation (transfers seen and the fact) and then
-records it with its batch id.  Spark's checkpoint makes the source resume after
-a stop.  Transfers already seen change nothing, so a batch that Spark replays after
-a failure, or a stream that starts over with a new checkpoint, loses and doubles
-nothing.
+Transfers arrive as files, in any order and with repeats.  Each micro-batch adds the
+transfers not seen before to the stored ones and allocates the loans they belong to again,
+from all of their transfers and their schedule, so a late transfer moves the allocations of
+those after it.  Only the hash buckets of these loans are written; the new state is
+published once it is complete.
+
+Spark's checkpoint makes the source resume after a stop.  Transfers already seen change
+nothing, so a batch that Spark replays after a failure, or a stream that starts over with a
+new checkpoint, loses and doubles nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
 from lendlake.plans.allocation import repayment_allocation
 from lendlake.plans.facts import repayment_fact
-from lendlake.plans.staging import clean_repayment
+from lendlake.plans.refresh import SourceUpdate
+from lendlake.sources.buckets import BucketStore, StoreUpdate
 from lendlake.sources.schemas import SOURCE_SCHEMAS
 
-_MARKS = "_generations"
-_MARK_SCHEMA = T.StructType([T.StructField("generation", T.LongType()), T.StructField("batch_id", T.LongType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _marks(spark: SparkSession, store: str) -> DataFrame | None:
-    path = os.path.join(store, _MARKS)
-    return spark.read.schema(_MARK_SCHEMA).parquet(path) if _exists(spark, path) else None
-
-
-def _gen_dir(store: str, gen: int) -> str:
-    return os.path.join(store, f"generation={gen:09d}")
-
-
-def _last(spark: SparkSession, store: str) -> int | None:
-    marks = _marks(spark, store)
-    return None if marks is None else marks.agg(F.max("generation")).first()[0]
-
 
 def read_payment_fact(spark: SparkSession, store: str) -> DataFrame:
-    """The payment fact as of the last recorded micro-batch."""
-    gen = _last(spark, store)
-    if gen is None:
+    """The payment fact as of the last complete micro-batch."""
+    state = BucketStore(spark, store)
+    if not state.tables:
         raise FileNotFoundError(f"no payment fact has been recorded under {store}")
-    return spark.read.parquet(os.path.join(_gen_dir(store, gen), "payment_fact"))
+    return state.read("payment_fact")
 
 
 def apply_payment_batch(
-    spark: SparkSession,
-    store: str,
-    raw_batch: DataFrame,
-    schedule: DataFrame,
-    batch_id: int,
-    cfg: WarehouseConfig = DEFAULT_CONFIG,
+    spark: SparkSession, store: str, raw_batch: DataFrame, schedule: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG, buckets: int = 64
 ) -> None:
-    """Merge one batch of raw repayment rows into the stored payment fact ; applying a batch again changes nothing."""
-    gen = _last(spark, store)
-    new = clean_repayment(raw_batch, cfg)
-    if gen is None:
-        seen = new
-        affected = new.select("loan_id").distinct()
-        old_fact = None
-    else:
-        base = _gen_dir(store, gen)
-        old_seen = spark.read.parquet(os.path.join(base, "payments"))
-        old_fact = spark.read.parquet(os.path.join(base, "payment_fact"))
-        seen = old_seen.unionByName(new).distinct()
-        # compare the batch only with stored transfers of the loans it touches
-        touched = old_seen.join(new.select("loan_id").distinct(), "loan_id", "left_semi")
-        cond = [new[c].eqNullSafe(touched[c]) for c in new.columns]
-        affected = new.join(touched, cond, "left_anti").select("loan_id").distinct()
-    target = _gen_dir(store, 0 if gen is None else gen + 1)
-    seen.write.mode("overwrite").parquet(os.path.join(target, "payments"))
-    seen = spark.read.parquet(os.path.join(target, "payments"))
-    pays = seen.join(affected, "loan_id", "left_semi")
-    dues = schedule.join(affected, "loan_id", "left_semi")
-    fresh = repayment_fact(repayment_allocation(dues, pays))
-    if old_fact is not None:
-        fresh = old_fact.join(affected, "loan_id", "left_anti").select(*fresh.columns).unionByName(fresh)
-    fact = fresh
-    # kept rows are copied as they are (no shuffle); only the re-allocated loans are recomputed
-    fact.write.mode("overwrite").parquet(os.path.join(target, "payment_fact"))
-    mark = spark.createDataFrame([(0 if gen is None else gen + 1, batch_id)], _MARK_SCHEMA)
-    mark.write.mode("append").parquet(os.path.join(store, _MARKS))
+    """Merge one batch of raw repayment rows into the stored payment fact; applying a batch again changes nothing."""
+    update = StoreUpdate(BucketStore(spark, store, buckets))
+    changed = SourceUpdate(update, {"repayment": raw_batch}, cfg).apply("repayment")
+    payments = update.read("clean_repayment")
+    if changed is not None:
+        payments, schedule = (df.join(changed, "loan_id", "left_semi").select(*df.columns) for df in (payments, schedule))
+    update.replace("payment_fact", "loan_id", repayment_fact(repayment_allocation(schedule, payments)), changed)
+    update.publish()
 
 
 def start_payment_stream(
@@ -120,7 +65,7 @@ def start_payment_stream(
     stream = reader.parquet(source_dir)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: apply_payment_batch(spark, store, df, schedule, batch_id, cfg)
+            lambda df, _: apply_payment_batch(spark, store, df, schedule, cfg)
         )
         .option("checkpointLocation", checkpoint)
     )
