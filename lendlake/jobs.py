@@ -371,6 +371,18 @@ def lender_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.lender_monthly_returns(_wh(spark, root))
 
 
+def expected_loss_by_bucket(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.expected_loss_by_bucket(_wh(spark, root))
+
+
+def collections_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.collections_worklist(_wh(spark, root))
+
+
+def mutual_funding(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.mutual_funding(_wh(spark, root))
+
+
 def loan_movement_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the status transitions by month of the move; return them read back."""
     w = _wh(spark, root)

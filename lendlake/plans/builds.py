@@ -20,7 +20,6 @@ from lendlake.plans import checks
 from lendlake.plans.allocation import net_payments, repayment_allocation
 from lendlake.plans.checks import quality_report
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
-from lendlake.plans.snapshot import SNAPSHOT_COLUMNS
 from lendlake.plans.warehouse import Warehouse
 from lendlake.sources.generations import new_folder, publish
 from lendlake.sources.sinks import month_partition_column, write_table
@@ -92,7 +91,7 @@ def customer_versions_build(w: Warehouse, root: str) -> DataFrame:
 def build_tables(w: Warehouse, root: str) -> dict[str, DataFrame]:
     """Build and store every cleaned table, dimension, fact and mart; each read back from storage.
 
-    Shared tables (allocation, customer versions, loan fact, the segment
+    Shared tables (allocation, customer versions, loan fact, the daily
     snapshot) are stored once and re-read by everything downstream.
     """
     w.store_dir = root
@@ -112,7 +111,7 @@ def build_tables(w: Warehouse, root: str) -> dict[str, DataFrame]:
     ):
         stored[name] = build_table(w, name, getattr(w, attr), root)
         w.replace(attr, stored[name])
-    snap = build_table(w, "daily_snapshot", w.segment_snapshot.select(*SNAPSHOT_COLUMNS), root)
+    snap = build_table(w, "daily_snapshot", w.daily_snapshot, root)
     stored["daily_snapshot"] = snap
     w.replace("daily_snapshot", snap)
     for name, attr in (

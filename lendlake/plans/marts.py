@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.config import DEFAULT_CONFIG, WarehouseConfig
 from lendlake.functions.scalars import MONEY, count_when, days_between, dpd_bucket, ratio, sum_when
@@ -30,28 +31,31 @@ DELINQUENCY_BUCKETS = (
 DELINQUENCY_RATES = ("delinquency_rate_by_count", "delinquency_rate_by_amount", "par30_rate", "npl90_rate", "tkb90")
 
 
-def _delinquency_measures() -> list[Column]:
-    active = F.col("is_active")
-    out = F.col("outstanding_principal")
-    dpd = F.col("days_past_due")
-    return [
-        F.count(F.lit(1)).alias("loans_on_book"),
-        count_when(active).alias("loans_active"),
-        sum_when(active, out, "double").alias("outstanding_principal"),
-        sum_when(active, F.col("overdue_amount").cast("double"), "double").alias("overdue_amount"),
-        count_when(active & (dpd > 0)).alias("loans_delinquent"),
-        count_when(active & (dpd > 30)).alias("loans_par30"),
-        count_when(active & (dpd > 90)).alias("loans_npl_90"),
-        sum_when(active & (dpd > 0), out, "double").alias("outstanding_delinquent"),
-        sum_when(active & (dpd > 30), out, "double").alias("outstanding_par30"),
-        sum_when(active & (dpd > 90), out, "double").alias("outstanding_npl_90"),
-        *[
-            sum_when(active & (F.col("dpd_bucket") == bucket), out, "double").alias(name)
-            for bucket, name in DELINQUENCY_BUCKETS
-        ],
-        count_when(F.col("is_closing_day") & (F.col("status_name") == "written_off")).alias("loans_written_off_today"),
-        count_when(F.col("is_closing_day") & (F.col("status_name") == "repaid")).alias("loans_repaid_today"),
-    ]
+#: Balances are added and taken away again exactly, so that no rounding builds up over the days.
+EXACT = T.DecimalType(38, 12)
+
+
+def _delinquency_measures() -> dict[str, tuple[Column, Column]]:
+    """Which snapshot rows each measure counts, and what it adds for them."""
+    active, one = F.col("is_active"), F.lit(1)
+    out = F.col("outstanding_principal").cast(EXACT)
+    late = {days: active & (F.col("days_past_due") > days) for days in (0, 30, 90)}
+    closing = F.col("is_closing_day")
+    return {
+        "loans_on_book": (F.lit(True), one),
+        "loans_active": (active, one),
+        "outstanding_principal": (active, out),
+        "overdue_amount": (active, F.col("overdue_amount").cast(EXACT)),
+        "loans_delinquent": (late[0], one),
+        "loans_par30": (late[30], one),
+        "loans_npl_90": (late[90], one),
+        "outstanding_delinquent": (late[0], out),
+        "outstanding_par30": (late[30], out),
+        "outstanding_npl_90": (late[90], out),
+        **{name: (active & (F.col("dpd_bucket") == bucket), out) for bucket, name in DELINQUENCY_BUCKETS},
+        "loans_written_off_today": (closing & (F.col("status_name") == "written_off"), one),
+        "loans_repaid_today": (closing & (F.col("status_name") == "repaid"), one),
+    }
 
 
 def _delinquency_rates() -> list[Column]:
@@ -65,19 +69,36 @@ def _delinquency_rates() -> list[Column]:
     ]
 
 
-def delinquency_mart(segment_snapshot: DataFrame, calendar: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def delinquency_mart(runs: DataFrame, calendar: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per day, loan type, partner and grade: book, bucket balances, delinquency,
-    PAR30 and NPL90 counts, balances and rates."""
-    keys = ["snapshot_date", "loan_type_id", "partner_id", "grade"]
-    agg = segment_snapshot.groupBy(*keys).agg(*_delinquency_measures())
+    PAR30 and NPL90 counts, balances and rates.
+
+    runs are snapshot rows that hold from snapshot_date to last_day (snapshot.state_runs).  Each
+    adds its measures on its first day and takes them away after its last, and running sums
+    over these changes are the totals of the days: no loan is repeated for each of its days.
+    """
+    keys = ["loan_type_id", "partner_id", "grade"]
+    changes = runs.withColumn("_begins", F.explode(F.array(F.lit(True), F.lit(False))))
+    day = F.when(F.col("_begins"), F.col("snapshot_date")).otherwise(F.date_add("last_day", 1))
+    measures = _delinquency_measures()
+    changes = changes.groupBy(*keys, day.alias("_day")).agg(*(
+        F.sum(F.when(counted & F.col("_begins"), value).when(counted, -value).otherwise(0)).alias(name)
+        for name, (counted, value) in measures.items()
+    ))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    totals = changes.select(
+        *keys, "_day", F.lead("_day").over(by_day).alias("_next"),
+        *(F.sum(name).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name in measures),
+    )
+    # the last change of a segment leaves nothing on book, so every other one has a next
+    days = totals.where("loans_on_book > 0").withColumn("snapshot_date", F.explode(F.sequence("_day", F.date_sub("_next", 1))))
+    days = days.withColumns({m: F.col(m).cast("long" if m.startswith("loans_") else "double") for m in measures})
     # The calendar is bounded by its fixed window (a few thousand days).
     cal = F.broadcast(calendar.select(F.col("date_day").alias("snapshot_date"), "year_month_no", "is_month_end"))
-    return agg.join(cal, "snapshot_date").select(
+    return days.join(cal, "snapshot_date").select(
+        "snapshot_date",
         *keys,
-        *DELINQUENCY_ADDITIVE,
-        *[name for _, name in DELINQUENCY_BUCKETS],
-        "loans_written_off_today",
-        "loans_repaid_today",
+        *measures,
         *_delinquency_rates(),
         "year_month_no",
         "is_month_end",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.scalars import days_between, local_date, ratio, sum_when
+from lendlake.functions.scalars import MONEY, count_when, days_between, local_date, ratio, sum_when
 from lendlake.plans.dimensions import UNKNOWN_CUSTOMER_KEY
+from lendlake.plans.snapshot import expand_segments
 from lendlake.plans.warehouse import Warehouse
 
 BUCKET_COLUMNS = {
@@ -15,6 +17,11 @@ BUCKET_COLUMNS = {
 }
 
 
+def _active_today(w: Warehouse) -> DataFrame:
+    """The active loans' snapshot rows of the reporting date; no other day is expanded."""
+    return expand_segments(w.segments, start_date=w.cfg.as_of_date, end_date=w.cfg.as_of_date).where("is_active")
+
+
 def delinquency_roll_rates(w: Warehouse) -> DataFrame:
     """Where each ageing bucket's active balance of a month end stands one month end later.
 
@@ -39,6 +46,72 @@ def delinquency_roll_rates(w: Warehouse) -> DataFrame:
     return sums.withColumn("share", ratio("balance", total))
 
 
+def expected_loss_by_bucket(w: Warehouse) -> DataFrame:
+    """Per ageing bucket, today's active balance, the chance that it ends written off, and the loss to expect.
+
+    Balances are taken to go on moving between buckets as they did over all month ends.  The
+    chances follow from a table of five buckets, whatever the size of the book.
+    """
+    moved = delinquency_roll_rates(w).groupBy("from_bucket", "to_bucket").agg(F.sum("balance").alias("balance")).collect()
+    balance = {(r.from_bucket, r.to_bucket): r.balance for r in moved}
+    total = {a: sum(x for (start, _), x in balance.items() if start == a) for a in BUCKET_COLUMNS}
+
+    def rate(a: str, b: str) -> float:
+        return balance.get((a, b), 0.0) / total[a] if total[a] > 0 else 0.0
+
+    lost = {a for a in BUCKET_COLUMNS if rate(a, "written_off") > 0}
+    for _ in BUCKET_COLUMNS:  # buckets from which no way leads to a write-off lose nothing
+        lost |= {a for a in BUCKET_COLUMNS if any(rate(a, b) > 0 for b in lost)}
+    order = sorted(lost)
+    stay = np.array([[rate(a, b) for b in order] for a in order]).reshape(len(order), len(order))
+    chance = np.linalg.solve(np.eye(len(order)) - stay, np.array([rate(a, "written_off") for a in order]))
+    chances = dict.fromkeys(BUCKET_COLUMNS, 0.0) | dict(zip(order, np.clip(chance, 0, 1).tolist(), strict=True))
+    today = _active_today(w).groupBy("dpd_bucket").agg(F.sum("outstanding_principal").alias("outstanding_principal"))
+    buckets = w.spark.createDataFrame(list(chances.items()), "dpd_bucket string, loss_probability double")
+    return buckets.join(today, "dpd_bucket", "left").select(
+        "dpd_bucket", F.coalesce("outstanding_principal", F.lit(0.0)).alias("outstanding_principal"), "loss_probability",
+    ).withColumn("expected_loss", F.col("outstanding_principal") * F.col("loss_probability"))
+
+
+def collections_worklist(w: Warehouse) -> DataFrame:
+    """Every borrower with overdue loans today: contact details, amounts, days past due and last payment."""
+    overdue = _active_today(w).where("is_delinquent").join(w.loans.select("loan_id", "borrower_customer_id"), "loan_id")
+    paid = w.repayments.where((F.col("paid_amount") > 0) & (F.col("paid_date") <= F.lit(w.cfg.as_of_date)))
+    paid = paid.groupBy("loan_id").agg(F.max("paid_date").alias("paid_date"))
+    borrowers = overdue.join(paid, "loan_id", "left").groupBy("borrower_customer_id").agg(
+        F.count("*").alias("loans_delinquent"), F.max("days_past_due").alias("days_past_due"),
+        F.sum("overdue_amount").cast(MONEY).alias("overdue_amount"), F.sum("outstanding_principal").alias("outstanding_principal"),
+        F.max("paid_date").alias("last_paid_date"),
+    )
+    contact = w.customer_versions.where("is_current").select(
+        F.col("customer_id").alias("borrower_customer_id"), F.struct("customer_name", "email", "phone_number").alias("known")
+    )
+    unknown = F.struct(F.lit("Unknown customer").alias("customer_name"), *(F.lit(None).cast("string").alias(c) for c in ("email", "phone_number")))
+    found = borrowers.join(contact, "borrower_customer_id", "left").withColumn("known", F.coalesce("known", unknown))
+    return found.select(
+        "borrower_customer_id", "known.*", "loans_delinquent", "days_past_due", "overdue_amount", "outstanding_principal", "last_paid_date"
+    )
+
+
+def mutual_funding(w: Warehouse) -> DataFrame:
+    """Pairs of customers who fund each other's loans, and customers who fund their own.
+
+    Each pair is one group whichever way the money went, so no lender's commitments are
+    joined with each other.
+    """
+    lender, borrower = "lender_customer_id", "borrower_customer_id"
+    loans = w.funds.join(w.loans.select("loan_id", borrower), "loan_id").groupBy(lender, borrower, "loan_id").agg(
+        F.sum("committed_amount").alias("amount")
+    )
+    pairs = loans.groupBy(F.least(lender, borrower).alias("customer_a"), F.greatest(lender, borrower).alias("customer_b"))
+    sides = {}
+    for side in "ab":
+        funds = F.col(lender) == (F.least if side == "a" else F.greatest)(lender, borrower)
+        sides[f"loans_funded_by_{side}"] = count_when(funds)
+        sides[f"amount_funded_by_{side}"] = sum_when(funds, "amount", MONEY)
+    return pairs.agg(*(c.alias(n) for n, c in sides.items())).where("loans_funded_by_a > 0 and loans_funded_by_b > 0")
+
+
 def lender_portfolio_quality(w: Warehouse) -> DataFrame:
     """Per lender, the part of today's active balance it funded, by ageing bucket."""
     today = w.daily_snapshot.where((F.col("snapshot_date") == F.lit(w.cfg.as_of_date)) & F.col("is_active"))

@@ -185,6 +185,22 @@ def expand_segments(
     )
 
 
+def state_runs(segments: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The snapshot row of each run of days that differ in nothing but their date and day counts,
+    as of snapshot_date, its first day, with its last_day.
+
+    Within a segment, a loan only ages into the next bucket, reaches its final status or closes.
+    """
+    turns = [F.date_add("oldest_unpaid", days) for days in (1, 31, 61, 91)]
+    turns += [F.col(c).cast("date") for c in ("written_off_at", "repaid_at", "closed_date")]
+    inside = F.filter(F.array(*turns), lambda d: (d > F.col("point")) & (d <= F.col("seg_last")))
+    starts = F.array_sort(F.array_distinct(F.concat(F.array("point"), inside)))
+    runs = segments.withColumn("_starts", starts).select("*", F.posexplode("_starts").alias("_i", "_first"))
+    last = F.coalesce(F.date_sub(F.get("_starts", F.col("_i") + 1), 1), F.col("seg_last"))
+    runs = runs.withColumn("last_day", last).withColumns({"point": F.col("_first"), "seg_last": F.col("_first")})
+    return expand_segments(runs, (*carry, "last_day"))
+
+
 def daily_snapshot(
     loans: DataFrame,
     schedule: DataFrame,

@@ -4,7 +4,7 @@ Each table is a lazily built DataFrame, defined once and shared by everything
 downstream of it.  `Warehouse.from_folder` reads the raw extracts of one folder.
 Tables that feed several others can be kept once computed: with a store folder
 (the full build, the quality report) the allocation, the customer versions, the
-loan fact and the segment snapshot are written to shared storage and re-read,
+loan fact and the daily snapshot are written to shared storage and re-read,
 which also cuts their lineage; with `persist=True` the shared tables are
 persisted in memory and on executor disk instead, for interactive sessions that
 query one warehouse many times (call `release()` when done).
@@ -25,6 +25,8 @@ from lendlake.plans.allocation import repayment_allocation
 from lendlake.plans.milestones import loan_milestones
 from lendlake.sources.raw import load_sources
 
+SEGMENT_KEYS = ("loan_type_id", "partner_id", "grade")
+
 
 class Warehouse:
     """All tables of one build over one set of raw sources."""
@@ -241,19 +243,20 @@ class Warehouse:
         )
 
     @cached_property
-    def daily_snapshot(self) -> DataFrame:
-        """The published columns of the snapshot, which is computed and kept once."""
-        return self.segment_snapshot.select(*snapshot.SNAPSHOT_COLUMNS)
+    def segments(self) -> DataFrame:
+        """The snapshot before it is expanded to days, with the delinquency mart's segment keys."""
+        return self.store(snapshot.snapshot_segments(
+            self.snapshot_loans, self.schedule, self.allocation, self.cfg, carry=SEGMENT_KEYS
+        ), "snapshot_segments")
 
     @cached_property
-    def segment_snapshot(self) -> DataFrame:
-        """The snapshot with the delinquency mart's segment keys on every row."""
-        return self.store(self.snapshot(carry=("loan_type_id", "partner_id", "grade")), "segment_snapshot")
+    def daily_snapshot(self) -> DataFrame:
+        return self.store(snapshot.expand_segments(self.segments), "daily_snapshot")
 
     # marts
     @cached_property
     def delinquency_mart(self) -> DataFrame:
-        return marts.delinquency_mart(self.segment_snapshot, self.calendar, self.cfg)
+        return marts.delinquency_mart(snapshot.state_runs(self.segments, SEGMENT_KEYS), self.calendar, self.cfg)
 
     @cached_property
     def customer_loan_outcomes(self) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "multiLine
 def _csv_timestamp(c: str) -> F.Column:
     """CSV times may carry a 'T' separator and a 'Z' suffix; both mean the same instant."""
     s = F.regexp_replace(F.trim(F.col(c)), r"[Zz]$", "")
-    return F.regexp_replace(s, "T", " ").try_cast(T.TimestampNTZType()).alias(c)
+    return F.regexp_replace(s, "T", " ").try_cast(T.TimestampNTZType())
 
 
 def _csv_boolean(c: str) -> F.Column:
-    return F.lower(F.trim(F.col(c))).try_cast(T.BooleanType()).alias(c)
+    return F.lower(F.trim(F.col(c))).try_cast(T.BooleanType())
 
 
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -50,19 +51,61 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         return spark.read.schema(schema).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported source format: {fmt}")
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
-    cols = []
+    typed = _typed(schema)
+    return _csv_text(spark, path, schema).select(*(c.alias(n) for n, c in typed.items()))
+
+
+def _csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    texts = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    return spark.read.schema(texts).options(**CSV_OPTIONS).csv(path)
+
+
+def _typed(schema: T.StructType) -> dict[str, F.Column]:
+    """Each field of a CSV line in its declared type; NULL where the text has no such value."""
+    out = {}
     for f in schema.fields:
         if isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(_csv_timestamp(f.name))
+            out[f.name] = _csv_timestamp(f.name)
         elif isinstance(f.dataType, T.BooleanType):
-            cols.append(_csv_boolean(f.name))
+            out[f.name] = _csv_boolean(f.name)
         elif isinstance(f.dataType, T.StringType):
-            cols.append(F.col(f.name))
+            out[f.name] = F.col(f.name)
         else:
-            cols.append(F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+            out[f.name] = F.trim(F.col(f.name)).try_cast(f.dataType)
+    return out
+
+
+def load_csv_with_quarantine(
+    spark: SparkSession, root: str, folder: str, names: tuple[str, ...] = SOURCE_NAMES
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Store CSV extracts under folder, apart from lines with a value outside its declared type.
+
+    Each extract is read once and written as good and quarantined lines.  Returns the good
+    lines of each source in their declared types, and the quarantined ones with one row per
+    bad field: table_name, row_id (the line's first field), column_name, raw_value and the
+    whole line as CSV, ready to be mended and loaded again.
+    """
+    good, bad = {}, []
+    for name in names:
+        schema = SOURCE_SCHEMAS[name]
+        lines, typed = _csv_text(spark, source_path(root, name, "csv"), schema), _typed(schema)
+        faults = F.array_compact(F.array(*(
+            F.when(F.col(n).isNotNull() & c.isNull(), F.struct(F.lit(n).alias("column_name"), F.col(n).alias("raw_value")))
+            for n, c in typed.items()
+        )))
+        whole = F.to_csv(F.struct(*schema.fieldNames()), {"escape": '"', "emptyValue": '""', "nullValue": ""})
+        side = F.struct(F.col(schema.fieldNames()[0]).alias("row_id"), faults.alias("faults"), whole.alias("line"))
+        rows = lines.select(F.struct(*(c.alias(n) for n, c in typed.items())).alias("row"), side.alias("side"))
+        rows = rows.withColumn("quarantined", F.size("side.faults") > 0)
+        rows = rows.withColumn("side", F.when(F.col("quarantined"), F.col("side")))
+        path = os.path.join(folder, name)
+        rows.write.partitionBy("quarantined").parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        good[name] = stored.where("not quarantined").select("row.*")
+        bad.append(stored.where("quarantined").select(
+            F.lit(name).alias("table_name"), "side.row_id", F.explode("side.faults").alias("fault"), "side.line"
+        ).select("table_name", "row_id", "fault.*", "line"))
+    return good, reduce(DataFrame.union, bad)
 
 
 def load_sources(

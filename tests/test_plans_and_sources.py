@@ -4,6 +4,7 @@ from __future__ import annotations
 
 # All customers, loans, payments and ids below are made up for the tests.
 
+import os
 import random
 from decimal import Decimal
 
@@ -11,7 +12,8 @@ from conftest import d, rows, sources, ts, warehouse
 from pyspark.sql import functions as F
 
 from lendlake.plans import checks
-from lendlake.plans.warehouse import Warehouse
+from lendlake.plans.snapshot import state_runs
+from lendlake.plans.warehouse import SEGMENT_KEYS, Warehouse
 from lendlake.sources.raw import read_source
 
 
@@ -124,3 +126,12 @@ def test_allocation_matches_its_definition_on_random_loans(spark):
     got = sorted(((r.loan_id, r.repayment_id, r.schedule_id, r.allocated_amount) for r in w.allocation.collect()),
                  key=lambda t: (t[0], t[1], str(t[2])))
     assert got == _brute_force(pays, dues)
+
+
+def test_delinquency_is_summed_without_a_row_per_loan_and_day(spark, data_dir):
+    w = Warehouse.from_folder(spark, os.path.join(data_dir, "sf0.001"), persist=True)
+    runs = state_runs(w.segments, SEGMENT_KEYS)
+    assert runs.count() * 5 < w.daily_snapshot.count()
+    days = runs.agg(F.sum(F.datediff("last_day", "snapshot_date") + 1)).first()[0]
+    assert days == w.daily_snapshot.count()
+    w.release()
