@@ -1,15 +1,4 @@
-"""Interval operators: cumulative intervals, overlap allocation and threshold dates.
-
-Overlap allocation pairs each left interval (a payment's slice of the running
-total paid) with the right intervals (installments' slices of the running total
-due) it overlaps.  When the right intervals of a key tile the line in order (no
-negative lengths), the overlapped ones form a contiguous index range; its ends
-are found with one running count over the merged, sorted boundaries, and the
-range is expanded and equi-joined on (key, index).  Work is linear in input plus
-output: no left row is ever compared with right rows it does not overlap.  Keys
-whose right intervals are not ordered (a negative length) fall back to the
-definition, an equi-join with the overlap as residual.
-"""
+"""Threshold dates: when a running sum first reaches what was due."""
 
 from __future__ import annotations
 
@@ -20,116 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cumulative_interval(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    amount: str,
-    start: str = "cum_start",
-    end: str = "cum_end",
-) -> DataFrame:
-    """Give each row the slice [start, end) of its key's running total of `amount`."""
-    w = Window.partitionBy(key).orderBy(*order)
-    end_col = F.sum(F.col(amount)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start_col = F.coalesce(
-        F.sum(F.col(amount)).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    return df.withColumn(start, start_col).withColumn(end, end_col)
-
-
-def _overlap(ls: Column, le: Column, rs: Column, re: Column) -> Column:
-    return F.least(le, re) - F.greatest(ls, rs)
-
-
-def overlap_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_id: str,
-    left_bounds: tuple[str, str],
-    right_bounds: tuple[str, str],
-    right_index: str,
-    ordered_keys: DataFrame,
-    overlap: str = "overlap",
-) -> DataFrame:
-    """Pairs of left and right rows of one key whose intervals overlap by a positive length.
-
-    `left_id` identifies a left row within its key.  `right_index` numbers the
-    right rows of a key from 1 in interval order.  `ordered_keys` holds the
-    keys whose right intervals are in order (every length >= 0); the other keys
-    take the direct equi-join.  Column names of `left` and `right` must be
-    disjoint apart from `key`.
-    """
-    ls, le = left_bounds
-    rs, re = right_bounds
-    r_cols = [c for c in right.columns if c != key]
-    l_cols = [c for c in left.columns if c != key]
-
-    ordered = ordered_keys.select(key).distinct().withColumn("_ordered", F.lit(True))
-    left_k = left.join(ordered, key, "left")
-    fast_left = left_k.filter(F.col("_ordered").isNotNull()).drop("_ordered")
-    slow_left = left_k.filter(F.col("_ordered").isNull()).drop("_ordered")
-
-    # Positive-length left intervals only: the others overlap nothing.
-    probe = fast_left.filter(F.col(le) > F.col(ls))
-
-    # One sorted pass over the merged boundaries finds, for each left interval,
-    # how many right intervals end at or before its start (so the first one it
-    # overlaps is the next) and how many end strictly before its end (so the
-    # last one it overlaps is the next).  Ties order left ends, then right
-    # ends, then left starts, which makes touching intervals not overlap.
-    left_row = F.struct(*[F.col(c) for c in l_cols])
-    no_left = F.lit(None).cast(probe.select(left_row.alias("r")).schema["r"].dataType)
-    marks = (
-        probe.select(F.col(key), F.col(left_id).alias("_id"), F.col(ls).alias("_pos"), F.lit(2).alias("_prio"),
-                     left_row.alias("_left"))
-        .unionByName(
-            probe.select(F.col(key), F.col(left_id).alias("_id"), F.col(le).alias("_pos"), F.lit(0).alias("_prio"),
-                         no_left.alias("_left"))
-        )
-        .unionByName(
-            right.select(
-                F.col(key), F.lit(None).cast(left.schema[left_id].dataType).alias("_id"),
-                F.col(re).alias("_pos"), F.lit(1).alias("_prio"), no_left.alias("_left"),
-            )
-        )
-    )
-    w = Window.partitionBy(key).orderBy("_pos", "_prio").rowsBetween(Window.unboundedPreceding, 0)
-    ends_before = F.sum(F.when(F.col("_prio") == 1, 1).otherwise(0)).over(w)
-    # Grouping by (key, id) keeps the key's partitioning, so this needs no shuffle.
-    ranges = (
-        marks.withColumn("_ends_before", ends_before)
-        .filter(F.col("_id").isNotNull())
-        .groupBy(key, "_id")
-        .agg(
-            (F.max(F.when(F.col("_prio") == 2, F.col("_ends_before"))) + 1).alias("_lo"),
-            (F.max(F.when(F.col("_prio") == 0, F.col("_ends_before"))) + 1).alias("_hi"),
-            F.max("_left").alias("_left"),
-        )
-    )
-    cand = ranges.filter(F.col("_lo") <= F.col("_hi")).select(
-        key, *[F.col(f"_left.{c}").alias(c) for c in l_cols],
-        F.explode(F.sequence(F.col("_lo").cast("int"), F.col("_hi").cast("int"))).alias("_ridx"),
-    )
-    fast = cand.join(right.withColumnRenamed(right_index, "_ridx"), [key, "_ridx"]).withColumnRenamed(
-        "_ridx", right_index
-    )
-    fast = fast.withColumn(overlap, _overlap(F.col(ls), F.col(le), F.col(rs), F.col(re))).filter(
-        F.col(overlap) > 0
-    )
-
-    s = slow_left.alias("l").join(right.alias("r"), F.col(f"l.{key}") == F.col(f"r.{key}"))
-    ov = _overlap(F.col(f"l.{ls}"), F.col(f"l.{le}"), F.col(f"r.{rs}"), F.col(f"r.{re}"))
-    slow = s.filter(ov > 0).select(
-        F.col(f"l.{key}").alias(key),
-        *[F.col(f"l.{c}") for c in l_cols],
-        *[F.col(f"r.{c}") for c in r_cols],
-        ov.alias(overlap),
-    )
-    out_cols = [key, *l_cols, *r_cols, overlap]
-    return fast.select(*out_cols).unionByName(slow.select(*out_cols))
-
-
 def threshold_reached(
     rows: DataFrame,
     group: Sequence[str],

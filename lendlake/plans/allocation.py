@@ -10,12 +10,11 @@ Every payment counts in the running totals, non-positive ones included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.functions.scalars import MONEY, OVERFLOW_END
-from lendlake.operators.intervals import cumulative_interval, overlap_join
 
 POSITION = T.DecimalType(38, 6)
 
@@ -52,6 +51,27 @@ def net_payments(repayments: DataFrame) -> DataFrame:
     )
 
 
+def _payment_slices(repayments: DataFrame, amount: str) -> DataFrame:
+    """The payments with the slice paid_start to paid_end of their loan's running total.
+
+    Months are added up first and the payments of a month second, so that a loan with a
+    large part of all payments is spread over many tasks.
+    """
+    month = F.coalesce(F.trunc("paid_at", "month"), F.lit("1900-01-01").cast("date"))
+    payments = repayments.withColumn("_month", month).withColumn("_amount", F.col(amount).cast(POSITION))
+    before = (Window.unboundedPreceding, -1)
+    months = payments.groupBy("loan_id", "_month").agg(F.sum("_amount").alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy("loan_id").orderBy("_month").rowsBetween(*before))
+    months = months.select("loan_id", "_month", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy("loan_id", "_month").orderBy("paid_at", "repayment_id").rowsBetween(*before)
+    start = F.col("_earlier") + F.coalesce(F.sum("_amount").over(inside), F.lit(0))
+    found = payments.join(months, ["loan_id", "_month"]).withColumn("paid_start", start.cast(POSITION))
+    return found.withColumn("paid_end", (F.col("paid_start") + F.col("_amount")).cast(POSITION)).drop("_month", "_amount", "_earlier")
+
+
+INSTALLMENT = ("schedule_id", "installment_no", "due_date", "due_principal", "due_interest", "due_amount")
+
+
 def repayment_allocation(schedule: DataFrame, repayments: DataFrame, amount_col: str = "paid_amount") -> DataFrame:
     """One row per payment and installment (or overflow) whose slices overlap.
 
@@ -59,74 +79,38 @@ def repayment_allocation(schedule: DataFrame, repayments: DataFrame, amount_col:
     the installment's own proportions (0 when the installment is zero or the
     row is overflow).  amount_col is the money to allocate; one other than
     paid_amount follows it in the result.
+
+    A loan's installments, as many as its tenor allows, travel to its payments as one list, so
+    each source is read once or twice and a busy loan's payments need not come together.
     """
     amounts = ["paid_amount"] if amount_col == "paid_amount" else ["paid_amount", amount_col]
-    dues = cumulative_interval(
-        schedule.select(
-            "loan_id", "schedule_id", "installment_no", "due_date", "due_principal", "due_interest",
-            F.col("due_amount").cast(POSITION).alias("_amt"), "due_amount",
-        ),
-        "loan_id",
-        [F.col("installment_no"), F.col("schedule_id")],
-        "_amt",
-        "due_start",
-        "due_end",
-    )
-    dues = dues.withColumn(
-        "due_index",
-        F.row_number().over(Window.partitionBy("loan_id").orderBy("installment_no", "schedule_id")),
-    ).drop("_amt")
-
-    paying_loans = repayments.select("loan_id").distinct()
-    stats = schedule.groupBy("loan_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("due_amount").cast(POSITION)).alias("_total"),
-        F.min("due_amount").alias("_min_due"),
-    )
-    overflow = paying_loans.join(stats, "loan_id", "left").select(
-        "loan_id",
-        F.lit(None).cast("string").alias("schedule_id"),
-        F.lit(None).cast("int").alias("installment_no"),
-        F.lit(None).cast("date").alias("due_date"),
-        F.lit(0).cast(MONEY).alias("due_principal"),
-        F.lit(0).cast(MONEY).alias("due_interest"),
-        F.lit(0).cast(MONEY).alias("due_amount"),
-        F.coalesce(F.col("_total"), F.lit(0)).cast(POSITION).alias("due_start"),
-        F.lit(OVERFLOW_END).cast(POSITION).alias("due_end"),
-        (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("int").alias("due_index"),
+    by_no = Window.partitionBy("loan_id").orderBy("installment_no", "schedule_id").rowsBetween(Window.unboundedPreceding, 0)
+    due_end = F.sum(F.col("due_amount").cast(POSITION)).over(by_no)
+    dues = schedule.select("loan_id", *INSTALLMENT, due_end.cast(POSITION).alias("due_end"))
+    dues = dues.withColumn("due_start", (F.col("due_end") - F.col("due_amount")).cast(POSITION))
+    dues = dues.groupBy("loan_id").agg(
+        F.collect_list(F.struct(*INSTALLMENT, "due_start", "due_end")).alias("_dues"), F.sum(F.col("due_amount").cast(POSITION)).alias("_due_total")
     )
-    slices = dues.select(*overflow.columns).unionByName(overflow)
-    ordered_loans = paying_loans.join(stats.filter(F.col("_min_due") < 0), "loan_id", "left_anti")
-
-    pays = cumulative_interval(
-        repayments.select(
-            "loan_id", "repayment_id", "transfer_id", "paid_at", "paid_date", "payment_channel",
-            *amounts, F.col(amount_col).cast(POSITION).alias("_amt"),
-        ),
-        "loan_id",
-        [F.col("paid_at"), F.col("repayment_id")],
-        "_amt",
-        "paid_start",
-        "paid_end",
-    ).drop("_amt")
-
-    pairs = overlap_join(
-        pays,
-        slices,
-        key="loan_id",
-        left_id="repayment_id",
-        left_bounds=("paid_start", "paid_end"),
-        right_bounds=("due_start", "due_end"),
-        right_index="due_index",
-        ordered_keys=ordered_loans,
-        overlap="_allocated",
+    payments = _payment_slices(repayments, amount_col).join(dues, "loan_id", "left")
+
+    def overlap(start: Column, end: Column) -> Column:
+        return F.least("paid_end", end) - F.greatest("paid_start", start)
+
+    kind = dues.schema["_dues"].dataType
+    excess = F.struct(
+        *(F.lit(0 if c.startswith("due_") and c != "due_date" else None).cast(kind.elementType[c].dataType).alias(c) for c in INSTALLMENT),
+        F.coalesce("_due_total", F.lit(0)).cast(POSITION).alias("due_start"), F.lit(OVERFLOW_END).cast(POSITION).alias("due_end"),
     )
-    amount = F.col("_allocated").cast(MONEY)
+    slices = F.concat(F.coalesce("_dues", F.array().cast(kind)), F.array(excess))
+    met = F.filter(slices, lambda s: overlap(s["due_start"], s["due_end"]) > 0)
+    pairs = payments.withColumn("_due", F.explode(met)).select("*", "_due.*")
+    amount = F.col("_allocated")
 
-    def share(part: str):
+    def share(part: str) -> Column:
         ratio = F.col(part).cast("double") / F.col("due_amount").cast("double")
         return F.when(F.col("due_amount") > 0, amount.cast("double") * ratio).otherwise(F.lit(0.0))
-    return pairs.select(
+
+    return pairs.withColumn("_allocated", overlap(F.col("due_start"), F.col("due_end")).cast(MONEY)).select(
         "loan_id", "repayment_id", "transfer_id", "paid_at", "paid_date", "payment_channel",
         *amounts, "schedule_id", "installment_no", "due_date", "due_amount",
         amount.alias("allocated_amount"),

@@ -135,3 +135,22 @@ def test_delinquency_is_summed_without_a_row_per_loan_and_day(spark, data_dir):
     days = runs.agg(F.sum(F.datediff("last_day", "snapshot_date") + 1)).first()[0]
     assert days == w.daily_snapshot.count()
     w.release()
+
+
+def test_allocation_reads_each_source_twice_at_most(spark, data_dir):
+    spark.catalog.clearCache()
+    plan = _plan(Warehouse.from_folder(spark, f"{data_dir}/sf0.001").allocation)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("repayment.parquet" in s for s in scans) == 2 and sum("repayment_schedule.parquet" in s for s in scans) == 1
+
+
+def test_payments_of_a_busy_loan_are_added_up_by_month(spark):
+    """One loan with most of the payments, over two years: no group of the running sum holds more than a month of them."""
+    paid = [dict(id=f"P{i:04}", loan_id="BUSY" if i % 10 else "QUIET", transfer_id="T", amount=1.0,
+                 paid_at=ts(f"202{4 + i % 2}-{1 + i // 2 % 12:02}-{1 + i % 28:02} 10:00:00")) for i in range(960)]
+    due = [dict(id=f"S{n:02}", loan_id="BUSY", installment_no=n, due_date=d("2025-01-01"), due_principal=36.0, due_interest=0.0, due_amount=36.0)
+           for n in range(1, 25)]
+    w = warehouse(spark, repayment=paid, repayment_schedule=due)
+    assert "hashpartitioning(loan_id" in _plan(w.allocation) and "_month" in _plan(w.allocation)
+    got = w.allocation.where("loan_id = 'BUSY'").orderBy("paid_at", "repayment_id").collect()
+    assert [r.installment_no for r in got] == [1 + i // 36 for i in range(864)]
