@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -70,9 +71,11 @@ def find_secrets(text: str, encode, max_chars_per_token: float = 2.0) -> list[tu
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    plain = sorted((a, b) for a, b, _ in found)
+    plain, reach = deque(sorted((a, b) for a, b, _ in found)), 0
     for m in _RANDOM.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in plain) and looks_random(m[0], encode, max_chars_per_token):
+        while plain and plain[0][0] < m.end():
+            reach = max(reach, plain.popleft()[1])
+        if reach <= m.start() and looks_random(m[0], encode, max_chars_per_token):
             found.append((m.start(), m.end(), "random"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
