@@ -30,11 +30,16 @@ def _meeting(borders: list[int], back: dict[int, int]) -> int:
 
 
 def encode_stream(text: str, pieces: Pieces) -> Iterator[int]:
-    """The ids of the best segmentation of a text, given out as soon as they are certain."""
+    """The ids of the best segmentation of a text, given out soon after they are certain.
+
+    A search for the common border walks back over what is not given out yet, so the next one
+    waits for as many new characters: long runs of one character may have no such border.
+    """
     done, score, back, open_starts = 0, {0: 0.0}, {}, []
+    search_at = 4 * pieces.longest
     for end in range(1, len(text) + 1):
         score[end], back[end], open_starts = pieces.reach(text, end, open_starts, score)
-        if open_starts and end < len(text) and end - done < 4 * pieces.longest:
+        if open_starts and end < len(text) and end < search_at:
             continue
         sure = end if end == len(text) or not open_starts else _meeting([*open_starts, end], back)
         if sure > done:
@@ -46,6 +51,7 @@ def encode_stream(text: str, pieces: Pieces) -> Iterator[int]:
             done = sure
             score = {b: s for b, s in score.items() if b >= done}
             back = {b: s for b, s in back.items() if b > done}
+        search_at = end + max(4 * pieces.longest, end - done)
 
 
 class Encoder:
