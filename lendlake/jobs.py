@@ -9,6 +9,7 @@ requested table needs; Catalyst prunes the rest.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from lendlake.plans.warehouse import Warehouse
 from lendlake.session import job_dir
 from lendlake.sources.raw import load_sources, register_sources, source_path, source_row_counts
 from lendlake.sources.schemas import SOURCE_SCHEMAS
+from lendlake.streaming.payouts import read_payout_issues, start_payout_stream
 
 
 # One shared warehouse per session and source folder: tables that feed several
@@ -371,6 +373,20 @@ def lender_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.lender_monthly_returns(_wh(spark, root))
 
 
+def lender_annual_return(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.lender_annual_return(_wh(spark, root))
+
+
+def payout_stream_match(spark: SparkSession, root: str) -> DataFrame:
+    """Read the status moves and payouts of a folder as streams to their end; return the loans where they disagree."""
+    base = job_dir(spark, "payout_stream_match")
+    store, checkpoint = os.path.join(base, "store"), os.path.join(base, "checkpoint")
+    # As a pattern, the path may name one file or a folder of files; a stream refuses a plain file.
+    paths = (source_path(root, f"{{{name}}}") for name in ("loan_movement", "disbursement"))
+    start_payout_stream(spark, *paths, store, checkpoint).awaitTermination()
+    return read_payout_issues(spark, store, ended=True)
+
+
 def expected_loss_by_bucket(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.expected_loss_by_bucket(_wh(spark, root))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.scalars import MONEY, count_when, days_between, local_date, ratio, sum_when
@@ -150,6 +150,59 @@ def lender_monthly_returns(w: Warehouse) -> DataFrame:
     ).agg(*(F.sum(F.col("share") * F.col(c)).alias(n) for c, n in zip(parts, names, strict=True)))
 
 
+def _growth(invested: Column, returns: Column, steps: int = 60) -> Column:
+    """The g for which returns (days, amount), each divided by g^(days/365), sum to invested; NULL unless there is just one.
+
+    What came back on the first day is not discounted and is taken off first.  The rest falls as g
+    grows, so there is one g if anything is left on both sides.  Newton's method on the logarithm of
+    the sum, which is convex in log g, cannot miss it; the largest term is taken out of each sum, so
+    that no power overflows.
+    """
+    later = F.filter(returns, lambda r: (r["days"] > 0) & (r["amount"] > 0))
+    at_once = F.aggregate(F.filter(returns, lambda r: r["days"] == 0), F.lit(0.0), lambda s, r: s + r["amount"])
+    wanted = F.log(invested - at_once)
+
+    def step(x: Column, _: Column) -> Column:
+        powers = F.transform(later, lambda r: F.struct((F.log(r["amount"]) - x * r["days"] / 365).alias("power"), (r["days"] / 365).alias("years")))
+        top = F.array_max(F.transform(powers, lambda p: p["power"]))
+        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("slope"), top.alias("top"))
+        total = F.aggregate(powers, zero, lambda s, p: F.struct(
+            (s["sum"] + F.exp(p["power"] - s["top"])).alias("sum"), (s["slope"] + F.exp(p["power"] - s["top"]) * p["years"]).alias("slope"), s["top"].alias("top"),
+        ), lambda s: (s["top"] + F.log(s["sum"]) - wanted) * s["sum"] / s["slope"])
+        return x + total
+
+    found = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step))
+    return F.when((invested > at_once) & (F.size(later) > 0), found)
+
+
+def lender_annual_return(w: Warehouse) -> DataFrame:
+    """Per lender, the yearly growth of its money: repayments as they came, and today's active balance.
+
+    Returns are summed by days since disbursement before they are listed per lender, so the
+    list is as long as the history has days, however many loans a lender is in.
+    """
+    today = F.lit(w.cfg.as_of_date)
+    loans = w.loans.where("nominal_loan > 0").join(w.terms.where(F.col("disbursed_date") <= today).select("loan_id", "disbursed_date"), "loan_id")
+    loans = loans.select("loan_id", "disbursed_date", F.col("nominal_loan").cast("double").alias("nominal_loan"))
+    repaid = w.allocation.where(F.col("schedule_id").isNotNull() & (F.col("paid_date") <= today)).select(
+        "loan_id", F.col("paid_date").alias("day"), F.col("allocated_amount").cast("double").alias("amount")
+    )
+    held = _active_today(w).select("loan_id", today.alias("day"), F.col("outstanding_principal").cast("double"))
+    days = F.greatest(F.datediff("day", "disbursed_date"), F.lit(0))
+    returned = repaid.union(held).join(loans, "loan_id").groupBy("loan_id", days.alias("days")).agg(F.sum("amount").alias("amount"))
+    share = F.greatest(F.coalesce(F.col("fund_ratio").cast("double"), F.lit(0.0)), F.lit(0.0))
+    shares = w.funds.groupBy("lender_customer_id", "loan_id").agg(F.sum(share).alias("share"))
+    lent = shares.join(loans, "loan_id").groupBy("lender_customer_id").agg(F.sum(F.col("share") * F.col("nominal_loan")).alias("invested_amount"))
+    back = shares.join(returned, "loan_id").groupBy("lender_customer_id", "days").agg(F.sum(F.col("share") * F.col("amount")).alias("amount"))
+    back = back.groupBy("lender_customer_id").agg(
+        F.sum("amount").alias("returned_amount"), F.sort_array(F.collect_list(F.struct("days", "amount"))).alias("returns")
+    )
+    return lent.join(back, "lender_customer_id", "left").select(
+        "lender_customer_id", "invested_amount", F.coalesce("returned_amount", F.lit(0.0)).alias("returned_amount"),
+        _growth(F.col("invested_amount"), F.col("returns")).alias("annual_growth"),
+    )
+
+
 def loan_movement_fact(w: Warehouse) -> DataFrame:
     """Every move of a loan with the status before it, the days spent there and the loan's segments."""
     known = F.broadcast(w.statuses.select("movement_id", "status_name", "lifecycle_order"))  # eight rows

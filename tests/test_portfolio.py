@@ -89,3 +89,25 @@ def test_late_payments_change_only_the_restated_days(spark, book):
     assert write_snapshot_range(full, path, *days, restate_days=5) == 1
     paid = {r.snapshot_date: r.paid_amount_to_date for r in read_snapshot_range(spark, path, *days, full.daily_snapshot.schema).collect()}
     assert len(paid) == 21 and all(x == (55 if day >= dt.date(2026, 7, 11) else 0) for day, x in paid.items())
+
+
+def test_yearly_growth_of_a_lender(spark):
+    def growth(invested, *returns):
+        row = spark.createDataFrame([(float(invested), [(n, float(x)) for n, x in returns])], "i double, r array<struct<days int, amount double>>")
+        return row.select(portfolio._growth(F.col("i"), F.col("r"))).first()[0]
+
+    assert growth(100, (365, 108)) == pytest.approx(1.08)
+    assert growth(100, (0, 50), (730, 60.5)) == pytest.approx(1.1)
+    low = growth(100, (1, 1), (500, 1))
+    assert low ** (-1 / 365) + low ** (-500 / 365) == pytest.approx(100) and growth(1, (1, 3)) == pytest.approx(3.0**365)
+    mixed = growth(100, (0, 99), (1, 1e-3), (300, 2.5), (900, 4))
+    assert 99 + 1e-3 / mixed ** (1 / 365) + 2.5 / mixed ** (300 / 365) + 4 / mixed ** (900 / 365) == pytest.approx(100)
+    assert growth(100, (0, 100), (9, 1)) is None and growth(100, (0, 50)) is None and growth(0) is None
+
+
+def test_lenders_earn_by_their_shares(book):
+    got = {r.lender_customer_id: r for r in portfolio.lender_annual_return(book()).collect()}
+    # 55 came back after 56 days; 50 are still outstanding after 103
+    assert (got["IND2"].invested_amount, got["IND2"].returned_amount) == (pytest.approx(60), pytest.approx(63))
+    g = got["IND2"].annual_growth
+    assert 55 / g ** (56 / 365) + 50 / g ** (103 / 365) == pytest.approx(100) and got["IND3"].annual_growth == pytest.approx(g)
