@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lendlake.llm.storage import stored
 
 SHINGLE = 3
+#: A table of anchors is broadcast only if its rows hold no more text than this on average.
+MEAN_BYTES = 400
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,22 +39,36 @@ def _places(texts: DataFrame, size: int, *keep: str) -> DataFrame:
     return found.withColumn("shingle", _shingle(F.col("words"), F.col("place"), size))
 
 
+def _around(words: Column, at: Column, window: int, size: int) -> tuple[Column, Column]:
+    """Where the windows that hold the shingle at a place begin, and all their words."""
+    left = F.greatest(at - (window - size), F.lit(0))
+    return left, F.slice(words, left + 1, at - left + window)
+
+
 def _anchors(items: DataFrame, docs: DataFrame, window: int, size: int, broadcast_rows: int) -> DataFrame:
-    """(shingle, item, item_words, at, low, high): where to look for the windows low to high of an item."""
-    known = _places(items, size, "item").select("item", F.col("words").alias("item_words"), F.col("place").alias("at"), "shingle")
+    """(shingle, item, version, span, at, low, high, near_left, near): where to look for the windows low to high of an item.
+
+    version is the same for equal ids and texts only.  near holds the item's words from near_left
+    on, as far as these windows reach, so a long item's rows are no larger than a short one's.
+    """
+    near_left, near = _around(F.col("words"), F.col("place"), window, size)
+    known = _places(items, size, "item", "version").select(
+        "item", "version", F.size("words").alias("length"), F.col("place").alias("at"), "shingle", near_left.alias("near_left"), near.alias("near")
+    )
     sought = _small(known.select("shingle").distinct(), broadcast_rows)
     uses = _places(docs, size).select("shingle").join(sought, "shingle").groupBy("shingle").agg(F.count("*").alias("uses"))
-    span = F.least(F.size("item_words"), F.lit(window))
+    span = F.least(F.col("length"), F.lit(window))
     first = F.greatest(F.col("at") + size - span, F.lit(0))
-    last = F.least(F.col("at"), F.size("item_words") - span)
-    known = known.join(uses, "shingle")  # a shingle that no document uses rules out all its windows below
-    known = known.withColumn("start", F.explode(F.sequence(first, last)))
-    best = known.groupBy("item", "item_words", "start", span.alias("span")).agg(
+    last = F.least(F.col("at"), F.col("length") - span)
+    places = known.join(uses, "shingle")  # a shingle that no document uses rules out all its windows below
+    places = places.select("item", "version", span.alias("span"), "uses", "shingle", "at", F.explode(F.sequence(first, last)).alias("start"))
+    best = places.groupBy("item", "version", "start", "span").agg(
         F.min(F.struct("uses", "shingle", "at")).alias("best"), F.count("*").alias("used")
     ).where(F.col("used") == F.col("span") - size + 1)
-    return best.groupBy("item", "item_words", "span", F.col("best.shingle").alias("shingle"), F.col("best.at").alias("at")).agg(
+    best = best.groupBy("item", "version", "span", F.col("best.shingle").alias("shingle"), F.col("best.at").alias("at")).agg(
         F.min("start").alias("low"), F.max("start").alias("high")
     )
+    return best.join(known.select("version", "at", "near_left", "near"), ["version", "at"])
 
 
 def _small(df: DataFrame, most: int) -> DataFrame:
@@ -87,7 +103,7 @@ def find_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = stored(texts.select("id", F.md5("text").alias("key"), words_of(F.col("text")).alias("words")), "words")
     items = benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col).cast("string")).alias("words"))
-    items = items.where(F.size("words") > 0).distinct()
+    items = items.where(F.size("words") > 0).distinct().withColumn("version", F.md5(F.concat_ws(" ", F.col("item").cast("string"), F.lit("|"), "words")))
     sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(min(SHINGLE, window)))).distinct().collect()]
     found = None
     for size in sorted(sizes):
@@ -113,19 +129,23 @@ def _hits(texts: DataFrame, anchors: DataFrame, window: int, size: int, broadcas
     A find carries only the words around it, so a long text with many finds stays small.
     """
     found = _places(texts, size, "key")
-    if anchors.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    anchors = stored(anchors, "anchors")
+    rows, letters = anchors.agg(F.count("*"), F.sum(F.octet_length(F.array_join("near", " ")))).first()
+    if rows <= broadcast_rows and (letters or 0) <= broadcast_rows * MEAN_BYTES:
         met = found.join(F.broadcast(anchors), "shingle")
     else:
         met = found.drop("words").join(anchors, "shingle").distinct().join(texts.select("key", "words").dropDuplicates(["key"]), "key")
-    left = F.greatest(F.col("place") - (window - size), F.lit(0))
-    met = met.withColumns({"left": left, "around": F.slice("words", left + 1, F.lit(2 * window - size))})
-    met = met.select("key", "item", "item_words", "span", "low", "high", "left", "around", (F.col("place") - F.col("at")).alias("begin"))
-    met = met.dropDuplicates(["key", "item", "item_words", "begin", "low"])
-    inside = F.col("begin") - F.col("left")
+    left, around = _around(F.col("words"), F.col("place"), window, size)
+    met = met.select(
+        "key", "item", "version", "span", "low", "high", "near_left", "near", left.alias("left"), around.alias("around"),
+        (F.col("place") - F.col("at")).alias("begin"),
+    )
+    met = met.dropDuplicates(["key", "item", "version", "begin", "low"])
+    inside, span = F.col("begin") - F.col("left"), F.col("span")
     same = F.filter(
         F.sequence("low", "high"),
-        lambda s: (s + inside >= 0) & (s + inside + F.col("span") <= F.size("around"))
-        & (F.slice("around", F.greatest(s + inside, F.lit(0)) + 1, F.col("span")) == F.slice("item_words", s + 1, F.col("span"))),
+        lambda s: (s + inside >= 0) & (s + inside + span <= F.size("around"))
+        & (F.slice("around", F.greatest(s + inside, F.lit(0)) + 1, span) == F.slice("near", s - F.col("near_left") + 1, span)),
     )
-    ranges = F.transform(same, lambda s: F.struct((s + F.col("begin")).alias("start"), (s + F.col("begin") + F.col("span")).alias("end")))
+    ranges = F.transform(same, lambda s: F.struct((s + F.col("begin")).alias("start"), (s + F.col("begin") + span).alias("end")))
     return met.select("key", "item", ranges.alias("ranges")).where(F.size("ranges") > 0)
