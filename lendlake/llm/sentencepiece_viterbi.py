@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.pieces import Pieces
-from lendlake.llm.word_trie import LONGEST_WORD, PieceTable, WordTrie
+
+#: Longer stretches without a border are searched each time.
+LONGEST_KEPT = 40
 
 
 def _meeting(borders: list[int], back: dict[int, int]) -> int:
@@ -55,32 +57,31 @@ def encode_stream(text: str, pieces: Pieces) -> Iterator[int]:
 
 
 class Encoder:
-    """Encodes texts segment by segment and keeps the ids of up to `most` short segments.
+    """Encodes texts by the streaming search and keeps the ids of up to `most` short stretches.
 
-    All paths run through the border between two segments, so the ids of a segment are
-    final at its end.  New short segments of a batch are encoded together.
+    All best paths run through the border before a space that starts a word, so the search
+    gives out its ids there whatever follows.  A stretch between two such borders that was met
+    before is therefore not searched again.
     """
 
     def __init__(self, pieces: Pieces, most: int = 600_000) -> None:
         self.pieces, self.most = pieces, most
         self.known: dict[str, bytes] = {}
 
+    def ids_of(self, stretch: str) -> bytes:
+        """The ids of a stretch, given without its first space."""
+        found = self.known.get(stretch)
+        if found is None:
+            found = array("i", encode_stream(" " + stretch, self.pieces)).tobytes()
+            if len(stretch) < LONGEST_KEPT:
+                if len(self.known) >= self.most:
+                    self.known.clear()
+                self.known[stretch] = found
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as int32 bytes."""
-        cut = [self.pieces.segments(t) for t in texts]
-        new = set().union(*cut).difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known = {}
-            new = set().union(*cut)
-        found = WordTrie([" " + s for s in new if len(s) < LONGEST_WORD], self.pieces).encoded()
-        for s in new:
-            ids = found.get(" " + s)
-            self.known[s] = array("i", encode_stream(" " + s, self.pieces)).tobytes() if ids is None else ids
-        out = [b"".join(map(self.known.__getitem__, segments)) for segments in cut]
-        for s in new:
-            if len(s) >= LONGEST_WORD:
-                del self.known[s]
-        return out
+        return [b"".join(map(self.ids_of, self.pieces.segments(t))) for t in texts]
 
 
 class Decoder:
@@ -98,7 +99,6 @@ class Decoder:
 
 def _mapped(docs: DataFrame, pieces: Pieces, column: str, id_col: str, schema: str, make) -> DataFrame:
     """Apply make(pieces) -> f(array) -> named arrays to a column in batches, next to the id."""
-    pieces.table(PieceTable.of)  # made here once, not by every worker
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     kept = docs.select(F.col(id_col).alias("id"), F.col(column).alias("value"))
 

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,3 +42,24 @@ def test_benchmark_passages_are_dropped_by_row(spark, tmp_path):
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, passage), (1, passage), (1, other), (None, other), (None, other)]
     assert _kept(corpus_pipeline.drop_benchmark_passages(spark, _docs(spark, rows), str(tmp_path))) == Counter(rows[2:])
+
+
+def test_stages_hand_on_columns_whatever_their_names(spark, tmp_path):
+    passage = _text(5, 20)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, _text(1)), (2, _text(2)), (3, None)]
+    extra = {"score": "a", "lang_pred": "b", "row_key": "c", "component_id": "d", "n_hit": "e", "id": "f", "words": "g", "line": "h"}
+    docs = _docs(spark, rows).withColumns({c: F.lit(x) for c, x in extra.items()})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns, name
+        kept = got.collect()
+        assert {r["doc_id"] for r in kept} >= {1, 2} and all(r[c] == x for r in kept for c, x in extra.items()), name
+    _, encode = corpus_pipeline.STAGES[-1]
+    assert {r["doc_id"]: r["restored"] for r in encode(spark, docs, "").collect()} == {1: True, 2: True, 3: None}
+
+
+def test_stages_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, _docs(spark, []), str(tmp_path)).count() == 0
