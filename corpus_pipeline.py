@@ -18,16 +18,19 @@ from lendlake.llm.storage import stored
 MIN_LANGUAGE_SCORE = 0.4
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Add row_key, which equal rows share and others do not, in the order of doc_id with nulls last."""
-    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("hash")))
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key which equal rows share and others do not, in the order of doc_id with nulls last; returns its name too."""
+    key = "row_key" + "_" * max(map(len, docs.columns))  # longer than any name that documents bring along
+    return docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("hash"))), key
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language; the others get the one recognised."""
-    found = language_id.identify(docs, language_id.learn(docs, "doc_id"), carried=docs.columns)
+    # Numbered names keep the documents' own columns apart from the verdict's.
+    numbered = {c: f"column {i}" for i, c in enumerate(docs.columns)}
+    found = language_id.identify(docs.toDF(*numbered.values()), language_id.learn(docs, "doc_id"), text_col=numbered["text"], carried=[*numbered.values()])
     kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return kept.withColumn(numbered["lang"], F.col("lang_pred")).select(*numbered.values()).toDF(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,17 +41,17 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
-    keyed = _with_row_key(docs)
-    found = simhash.near_duplicates(keyed.select("row_key", "text"), "row_key", shingle=4, radius=4)
-    first = found.where("row_key = component_id").select("row_key").distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    keyed, key = _with_row_key(docs)
+    found = simhash.near_duplicates(keyed.select(key, "text"), key, shingle=4, radius=4)
+    first = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    keyed = _with_row_key(docs)
-    found = decontamination.find_passages(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), "row_key", window=13)
-    return keyed.join(found.where(contaminated(F.col("n_hit"), F.col("n_words"))), "row_key", "left_anti").select(*docs.columns)
+    keyed, key = _with_row_key(docs)
+    found = decontamination.find_passages(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), key, window=13)
+    return keyed.join(found.where(contaminated(F.col("n_hit"), F.col("n_words"))).select(key), key, "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
