@@ -22,7 +22,7 @@ class Pieces:
     ids: dict[str, int]
     byte_ids: list[int] = field(default_factory=list)
     unknown_id: int = 0
-    _table: object = None
+    _tables: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.scores), default=1)
@@ -45,10 +45,10 @@ class Pieces:
         return text.split(" ")
 
     def table(self, make):
-        """A lookup table made from this vocabulary, once."""
-        if self._table is None:
-            self._table = make(self)
-        return self._table
+        """What make() builds from this vocabulary, built once; a Python worker keeps it for its later tasks."""
+        if make not in self._tables:
+            self._tables[make] = make(self)
+        return self._tables[make]
 
     def reach(self, text: str, end: int, open_starts: list[int], score) -> tuple[float, int, list[int]]:
         """The best way to the border `end`, one character after the last one settled.

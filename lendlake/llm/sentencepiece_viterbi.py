@@ -119,7 +119,7 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
     """
 
     def make(p: Pieces):
-        encoder = Encoder(p)
+        encoder = p.table(Encoder)
 
         def run(texts: pa.Array) -> dict[str, pa.Array]:
             found = encoder.encode([t or "" for t in texts.to_pylist()])
@@ -146,7 +146,7 @@ def encode_and_restore(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id",
     """As encode(), with restored: whether decoding the ids gives back the text; null for null."""
 
     def make(p: Pieces):
-        encoder, decoder = Encoder(p), Decoder(p)
+        encoder, decoder = p.table(Encoder), p.table(Decoder)
 
         def run(texts: pa.Array) -> dict[str, pa.Array]:
             plain = texts.to_pylist()
