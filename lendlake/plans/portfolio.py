@@ -114,8 +114,7 @@ def mutual_funding(w: Warehouse) -> DataFrame:
 
 def lender_portfolio_quality(w: Warehouse) -> DataFrame:
     """Per lender, the part of today's active balance it funded, by ageing bucket."""
-    today = w.daily_snapshot.where((F.col("snapshot_date") == F.lit(w.cfg.as_of_date)) & F.col("is_active"))
-    held = w.funds.join(today.select("loan_id", "outstanding_principal", "dpd_bucket"), "loan_id").select(
+    held = w.funds.join(_active_today(w).select("loan_id", "outstanding_principal", "dpd_bucket"), "loan_id").select(
         "lender_customer_id", "loan_id", "dpd_bucket",
         F.coalesce(F.col("outstanding_principal") * F.col("fund_ratio").cast("double"), F.lit(0.0)).alias("exposure"),
     )

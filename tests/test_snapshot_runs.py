@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from conftest import rows, ts, d, warehouse
 from lendlake.plans import marts
 
@@ -30,3 +32,11 @@ def test_origination_averages_do_not_allocate_payments(spark):
     profile = marts.cohort_measures(w.loan_fact, ["disbursement_cohort"], marts.COHORT_ORIGINATION)
     assert "installment_no" not in _plan(profile)
     assert rows(profile, "avg_ticket_size", "avg_tenor_months") == [(200.0, 2.0)]
+
+
+def test_customer_lateness_equals_the_days_without_expanding_them(spark):
+    w = _late_loan(spark)
+    got = w.customer_dpd_and_ontime.first()
+    assert "daily_snapshot" not in vars(w)
+    days = w.daily_snapshot.agg(F.max("days_past_due"), F.max_by("days_past_due", "snapshot_date"), F.max("is_npl_90")).first()
+    assert (got.max_dpd_ever, got.current_dpd, got.ever_npl_90) == tuple(days) and got.ever_npl_90
