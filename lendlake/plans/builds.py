@@ -20,6 +20,7 @@ from lendlake.plans import checks
 from lendlake.plans.allocation import net_payments, repayment_allocation
 from lendlake.plans.checks import quality_report
 from lendlake.plans.dimensions import CUSTOMER_VERSION_COLUMNS
+from lendlake.plans.snapshot import days_to_write
 from lendlake.plans.warehouse import Warehouse
 from lendlake.sources.generations import new_folder, publish
 from lendlake.sources.sinks import month_partition_column, write_table
@@ -65,6 +66,16 @@ def build_table(w: Warehouse, name: str, df: DataFrame, root: str) -> DataFrame:
     return store_table(w.spark, df, os.path.join(root, name), part, grain, cluster)
 
 
+def snapshot_build(w: Warehouse, root: str) -> DataFrame:
+    """Write the daily snapshot in its layout from the stored segments, and return it read back."""
+    segments = w.segments
+    if w.store_dir is None:
+        segments = store_table(w.spark, segments, os.path.join(root, "snapshot_segments"))
+    rows, path = days_to_write(segments), os.path.join(root, "daily_snapshot")
+    rows.write.partitionBy(LAYOUTS["daily_snapshot"][0]).parquet(path)
+    return w.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def netted_allocation_build(w: Warehouse, root: str) -> DataFrame:
     """Net reversals against earlier payments, then allocate what is left of each payment.
 
@@ -111,9 +122,8 @@ def build_tables(w: Warehouse, root: str) -> dict[str, DataFrame]:
     ):
         stored[name] = build_table(w, name, getattr(w, attr), root)
         w.replace(attr, stored[name])
-    snap = build_table(w, "daily_snapshot", w.daily_snapshot, root)
-    stored["daily_snapshot"] = snap
-    w.replace("daily_snapshot", snap)
+    stored["daily_snapshot"] = snapshot_build(w, root)
+    w.replace("daily_snapshot", stored["daily_snapshot"])
     for name, attr in (
         ("delinquency_mart", "delinquency_mart"),
         ("customer_360", "customer_360"),

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lendlake.plans.snapshot import SNAPSHOT_COLUMNS, expand_segments, snapshot_segments
+from lendlake.plans.snapshot import SNAPSHOT_COLUMNS, days_to_write, snapshot_segments
 from lendlake.plans.warehouse import Warehouse
 
 
@@ -84,11 +84,8 @@ def write_snapshot_range(
     for lo, hi in batches:
         if stop_after_batches is not None and written >= stop_after_batches:
             break
-        day_rows = expand_segments(segments, start_date=lo, end_date=hi).select(*SNAPSHOT_COLUMNS)
         (
-            # range partitioning splits a busy day over several tasks and files
-            day_rows.repartitionByRange("snapshot_date", "loan_id")
-            .sortWithinPartitions("snapshot_date", "loan_id")
+            days_to_write(segments, lo, hi)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows, ts, d, warehouse
 from lendlake.plans import marts
+from lendlake.plans.snapshot import days_to_write
 
 
 def _late_loan(spark):
@@ -40,3 +41,10 @@ def test_customer_lateness_equals_the_days_without_expanding_them(spark):
     assert "daily_snapshot" not in vars(w)
     days = w.daily_snapshot.agg(F.max("days_past_due"), F.max_by("days_past_due", "snapshot_date"), F.max("is_npl_90")).first()
     assert (got.max_dpd_ever, got.current_dpd, got.ever_npl_90) == tuple(days) and got.ever_npl_90
+
+
+def test_days_are_written_without_being_shuffled(spark):
+    w = _late_loan(spark)
+    written = days_to_write(w.segments, d("2025-01-20"), d("2025-04-10"))
+    assert "RepartitionByExpression [_month" in _plan(written)
+    assert rows(written) == rows(w.daily_snapshot.where("snapshot_date between '2025-01-20' and '2025-04-10'"))
