@@ -4,6 +4,7 @@ result means the check passes.  NULL keys are never violations."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,12 @@ def duplicate_grains(df: DataFrame, cols: Sequence[str], table_name: str) -> Dat
 
 
 def null_values(df: DataFrame, columns: Sequence[str], table_name: str, row_key: Column) -> DataFrame:
-    """One row per NULL in any of `columns`, in one pass: (table_name, column_name, row_key)."""
+    """One row per NULL in any of `columns`, in one pass: (table_name, column_name, row_key).
+
+    Rows without a NULL are left out first, by a filter that Spark can apply to the tables `df` is made of.
+    """
     empty = F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in columns))
-    return df.select(
+    return df.where(reduce(Column.__or__, (F.col(c).isNull() for c in columns))).select(
         F.lit(table_name).alias("table_name"),
         F.explode(F.filter(empty, lambda c: c.isNotNull())).alias("column_name"),
         row_key.cast("string").alias("row_key"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.dedupe import first_per_key, latest_per_key
 from lendlake.operators.history import OPEN_END, version_at
+from lendlake.operators.quality import null_values
 
 
 def test_version_at_matches_the_definition_inside_and_outside_the_bins(spark):
@@ -44,3 +45,12 @@ def test_latest_and_first_per_key_break_ties_on_the_whole_row(spark):
     )
     assert rows(latest_per_key(df, ["key"], [F.col("at")])) == [("j", None, "q"), ("k", 2, "c")]
     assert rows(first_per_key(df, ["key"], [F.col("at")])) == [("j", None, "q"), ("k", None, "z")]
+
+
+def test_rows_without_a_null_are_dropped_before_they_are_expanded(spark):
+    loans = spark.createDataFrame([("L1", 2), (None, 3)], "loan_id string, days int")
+    days = loans.select("loan_id", F.explode(F.sequence(F.lit(1), "days")).alias("day"))
+    found = null_values(days, ["day", "loan_id"], "days", F.col("day"))
+    assert rows(found) == [("days", "loan_id", "1"), ("days", "loan_id", "2"), ("days", "loan_id", "3")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("isnull(loan_id") > plan.index("sequence(1, days")
