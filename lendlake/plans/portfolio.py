@@ -149,28 +149,41 @@ def lender_monthly_returns(w: Warehouse) -> DataFrame:
     ).agg(*(F.sum(F.col("share") * F.col(c)).alias(n) for c, n in zip(parts, names, strict=True)))
 
 
+#: A step of Newton's method this small leaves an error below the rounding of a double.
+SETTLED = 1e-12
+
+
 def _growth(invested: Column, returns: Column, steps: int = 60) -> Column:
     """The g for which returns (days, amount), each divided by g^(days/365), sum to invested; NULL unless there is just one.
 
     What came back on the first day is not discounted and is taken off first.  The rest falls as g
     grows, so there is one g if anything is left on both sides.  Newton's method on the logarithm of
     the sum, which is convex in log g, cannot miss it; the largest term is taken out of each sum, so
-    that no power overflows.
+    that no power overflows.  It mostly settles within ten steps, and then the list is not read again.
     """
     later = F.filter(returns, lambda r: (r["days"] > 0) & (r["amount"] > 0))
+    terms = F.transform(later, lambda r: F.struct(F.log(r["amount"]).alias("log"), (r["days"] / 365).alias("years")))
     at_once = F.aggregate(F.filter(returns, lambda r: r["days"] == 0), F.lit(0.0), lambda s, r: s + r["amount"])
-    wanted = F.log(invested - at_once)
 
-    def step(x: Column, _: Column) -> Column:
-        powers = F.transform(later, lambda r: F.struct((F.log(r["amount"]) - x * r["days"] / 365).alias("power"), (r["days"] / 365).alias("years")))
+    def move(at: Column) -> Column:
+        x = at["x"] + at["move"]
+        powers = F.transform(at["terms"], lambda t: F.struct((t["log"] - x * t["years"]).alias("power"), t["years"].alias("years")))
         top = F.array_max(F.transform(powers, lambda p: p["power"]))
         zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("slope"), top.alias("top"))
-        total = F.aggregate(powers, zero, lambda s, p: F.struct(
+        return F.aggregate(powers, zero, lambda s, p: F.struct(
             (s["sum"] + F.exp(p["power"] - s["top"])).alias("sum"), (s["slope"] + F.exp(p["power"] - s["top"]) * p["years"]).alias("slope"), s["top"].alias("top"),
-        ), lambda s: (s["top"] + F.log(s["sum"]) - wanted) * s["sum"] / s["slope"])
-        return x + total
+        ), lambda s: (s["top"] + F.log(s["sum"]) - at["wanted"]) * s["sum"] / s["slope"])
+
+    # What every step reads travels with the state, or each step would work it out again.
+    def state(x: Column, move: Column, terms: Column, wanted: Column) -> Column:
+        return F.struct(x.alias("x"), move.alias("move"), terms.alias("terms"), wanted.alias("wanted"))
+
+    def step(at: Column, _: Column) -> Column:
+        following = F.when(F.abs(at["move"]) > SETTLED, move(at)).otherwise(F.lit(0.0))
+        return state(at["x"] + at["move"], following, at["terms"], at["wanted"])
 
-    found = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step))
+    start = state(F.lit(-1.0), F.lit(1.0), terms, F.log(invested - at_once))  # the first step is taken from 0
+    found = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda at: at["x"] + at["move"]))
     return F.when((invested > at_once) & (F.size(later) > 0), found)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from conftest import d, rows, ts, warehouse
@@ -92,9 +93,9 @@ def test_late_payments_change_only_the_restated_days(spark, book):
 
 
 def test_yearly_growth_of_a_lender(spark):
-    def growth(invested, *returns):
+    def growth(invested, *returns, **options):
         row = spark.createDataFrame([(float(invested), [(n, float(x)) for n, x in returns])], "i double, r array<struct<days int, amount double>>")
-        return row.select(portfolio._growth(F.col("i"), F.col("r"))).first()[0]
+        return row.select(portfolio._growth(F.col("i"), F.col("r"), **options)).first()[0]
 
     assert growth(100, (365, 108)) == pytest.approx(1.08)
     assert growth(100, (0, 50), (730, 60.5)) == pytest.approx(1.1)
@@ -103,6 +104,10 @@ def test_yearly_growth_of_a_lender(spark):
     mixed = growth(100, (0, 99), (1, 1e-3), (300, 2.5), (900, 4))
     assert 99 + 1e-3 / mixed ** (1 / 365) + 2.5 / mixed ** (300 / 365) + 4 / mixed ** (900 / 365) == pytest.approx(100)
     assert growth(100, (0, 100), (9, 1)) is None and growth(100, (0, 50)) is None and growth(0) is None
+    # Once the rate has settled, further steps do not read the list: with each of them reading it, this takes minutes.
+    began = time.monotonic()
+    assert growth(100, *((day, 0.12) for day in range(1, 901)), steps=200_000) == pytest.approx(growth(100, *((day, 0.12) for day in range(1, 901))))
+    assert time.monotonic() - began < 30
 
 
 def test_lenders_earn_by_their_shares(book):
