@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows, ts, d, warehouse
 from lendlake.plans import marts
-from lendlake.plans.snapshot import days_to_write
+from lendlake.plans.snapshot import days_to_write, snapshot_segments
 
 
 def _late_loan(spark):
@@ -48,3 +48,16 @@ def test_days_are_written_without_being_shuffled(spark):
     written = days_to_write(w.segments, d("2025-01-20"), d("2025-04-10"))
     assert "RepartitionByExpression [_month" in _plan(written)
     assert rows(written) == rows(w.daily_snapshot.where("snapshot_date between '2025-01-20' and '2025-04-10'"))
+
+
+def test_a_loan_meets_its_payments_and_dues_in_one_window(spark):
+    w = _late_loan(spark)
+    stored = [spark.createDataFrame(df.collect(), df.schema) for df in (w.snapshot_loans, w.schedule, w.allocation)]
+    segments = snapshot_segments(*stored, start_date=d("2025-01-20"))
+    assert _plan(segments).count("Join ") == 1  # its list of installments
+    assert rows(segments, "point", "seg_last", "paid_to_date", "due_to_date", "oldest_unpaid") == [
+        (d("2025-01-20"), d("2025-02-01"), 0, 0, None),
+        (d("2025-02-02"), d("2025-03-01"), 0, 100, d("2025-02-02")),
+        (d("2025-03-02"), d("2025-04-01"), 0, 200, d("2025-02-02")),
+        (d("2025-04-02"), d("2026-08-21"), 100, 200, d("2025-03-02")),
+    ]
