@@ -55,18 +55,27 @@ def values_outside(df: DataFrame, column: str, accepted: Sequence[str]) -> DataF
     return df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))
 
 
-def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, relationship: str) -> DataFrame:
-    """Non-NULL child values with no parent row: (relationship, child_value, orphan_rows)."""
-    parents = parent.select(F.col(parent_col).alias("_parent")).filter(F.col("_parent").isNotNull()).distinct()
-    counted = (
-        child.filter(F.col(child_col).isNotNull())
-        .groupBy(F.col(child_col).alias("_child"))
-        .agg(F.count(F.lit(1)).cast("long").alias("orphan_rows"))
+def orphans(children: Sequence[tuple[DataFrame, str, str]], parent: DataFrame, parent_col: str) -> DataFrame:
+    """Non-NULL child values with no parent row: (relationship, child_value, orphan_rows).
+
+    children are (table, column, name of the relationship).  All of them and the parent are counted by
+    value in one aggregation, which shuffles each value once and sorts nothing.
+    """
+    # NULLs are left out of the counts, not of the tables: tables read with different filters would each be made anew.
+    def values(df: DataFrame, column: str, side: int) -> DataFrame:
+        return df.select(F.col(column).alias("_value"), F.when(F.col(column).isNotNull(), side).alias("_side"))
+
+    sides = [values(parent, parent_col, -1), *(values(df, c, i) for i, (df, c, _) in enumerate(children))]
+    found = reduce(DataFrame.unionByName, sides).groupBy("_value").agg(
+        F.count_if(F.col("_side") == -1).alias("_parents"),
+        *(F.count_if(F.col("_side") == i).alias(f"_rows_{i}") for i in range(len(children))),
     )
-    return counted.join(parents, counted["_child"] == parents["_parent"], "left_anti").select(
-        F.lit(relationship).alias("relationship"),
-        F.col("_child").cast("string").alias("child_value"),
-        "orphan_rows",
+    rows = F.array(*(
+        F.struct(F.lit(name).alias("relationship"), F.col(f"_rows_{i}").alias("orphan_rows")) for i, (_, _, name) in enumerate(children)
+    ))
+    orphaned = found.filter(F.col("_parents") == 0).select("_value", F.explode(rows).alias("_of"))
+    return orphaned.filter(F.col("_of.orphan_rows") > 0).select(
+        "_of.relationship", F.col("_value").cast("string").alias("child_value"), "_of.orphan_rows"
     )
 
 

@@ -84,21 +84,23 @@ def repayment_mode_values(w: Warehouse) -> DataFrame:
 
 def orphan_references(w: Warehouse) -> DataFrame:
     customers = w.individuals.select("customer_id").unionByName(w.companies.select("customer_id"))
-    rels = (
-        (w.movements, "loan_id", w.loans, "loan_id", "clean_loan_movement.loan_id -> clean_loan.loan_id"),
-        (w.disbursements, "loan_id", w.loans, "loan_id", "clean_disbursement.loan_id -> clean_loan.loan_id"),
-        (w.funds, "loan_id", w.loans, "loan_id", "clean_fund.loan_id -> clean_loan.loan_id"),
-        (w.schedule, "loan_id", w.loans, "loan_id", "clean_repayment_schedule.loan_id -> clean_loan.loan_id"),
-        (w.repayments, "loan_id", w.loans, "loan_id", "clean_repayment.loan_id -> clean_loan.loan_id"),
-        (w.fund_records, "fund_id", w.funds, "fund_id", "clean_fund_record.fund_id -> clean_fund.fund_id"),
-        (w.loans, "borrower_customer_id", customers, "customer_id",
-         "clean_loan.borrower_customer_id -> customer.customer_id"),
-        (w.funds, "lender_customer_id", customers, "customer_id",
-         "clean_fund.lender_customer_id -> customer.customer_id"),
-        (w.assessments, "customer_id", customers, "customer_id",
-         "clean_credit_assessment.customer_id -> customer.customer_id"),
-    )
-    return _union([orphans(c, cc, p, pc, name) for c, cc, p, pc, name in rels])
+    of_loans = [
+        (w.movements, "loan_id", "clean_loan_movement.loan_id -> clean_loan.loan_id"),
+        (w.disbursements, "loan_id", "clean_disbursement.loan_id -> clean_loan.loan_id"),
+        (w.funds, "loan_id", "clean_fund.loan_id -> clean_loan.loan_id"),
+        (w.schedule, "loan_id", "clean_repayment_schedule.loan_id -> clean_loan.loan_id"),
+        (w.repayments, "loan_id", "clean_repayment.loan_id -> clean_loan.loan_id"),
+    ]
+    of_customers = [
+        (w.loans, "borrower_customer_id", "clean_loan.borrower_customer_id -> customer.customer_id"),
+        (w.funds, "lender_customer_id", "clean_fund.lender_customer_id -> customer.customer_id"),
+        (w.assessments, "customer_id", "clean_credit_assessment.customer_id -> customer.customer_id"),
+    ]
+    return _union([
+        orphans(of_loans, w.loans, "loan_id"),
+        orphans([(w.fund_records, "fund_id", "clean_fund_record.fund_id -> clean_fund.fund_id")], w.funds, "fund_id"),
+        orphans(of_customers, customers, "customer_id"),
+    ])
 
 
 def installment_amounts(w: Warehouse) -> DataFrame:

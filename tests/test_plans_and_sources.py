@@ -11,6 +11,7 @@ from decimal import Decimal
 from conftest import d, rows, sources, ts, warehouse
 from pyspark.sql import functions as F
 
+from lendlake.operators.quality import orphans
 from lendlake.plans import checks
 from lendlake.plans.snapshot import state_runs
 from lendlake.plans.warehouse import SEGMENT_KEYS, Warehouse
@@ -84,6 +85,15 @@ def test_checks_fire_on_planted_defects(spark):
     assert report["unique_keys"] == "pass" and len(report) == len(checks.CHECKS)
 
 
+def test_orphans_are_counted_without_a_join(spark):
+    loans = spark.createDataFrame([("L1",), ("L1",), (None,)], "loan_id string")
+    moves = spark.createDataFrame([("L1",), ("L2",), ("L2",), (None,)], "loan_id string")
+    pays = spark.createDataFrame([("L2",), ("L3",)], "loan string")
+    found = orphans([(moves, "loan_id", "moves"), (pays, "loan", "pays")], loans, "loan_id")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(found) == [("moves", "L2", 2), ("pays", "L2", 1), ("pays", "L3", 1)]
+
+
 def _brute_force(payments, dues):
     """Allocation straight from the definition: every payment against every slice of its loan."""
     out = []
