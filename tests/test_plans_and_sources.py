@@ -11,6 +11,7 @@ from decimal import Decimal
 from conftest import d, rows, sources, ts, warehouse
 from pyspark.sql import functions as F
 
+from lendlake import jobs
 from lendlake.operators.quality import orphans
 from lendlake.plans import checks
 from lendlake.plans.snapshot import state_runs
@@ -94,6 +95,14 @@ def test_orphans_are_counted_without_a_join(spark):
     assert rows(found) == [("moves", "L2", 2), ("pays", "L2", 1), ("pays", "L3", 1)]
 
 
+def test_quality_report_cleans_each_source_once(spark, tmp_path):
+    for name, df in sources(spark).items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = jobs.quality_report(spark, str(tmp_path))
+    assert not [f for f in report.inputFiles() if str(tmp_path) in f]  # every check reads stored tables
+    assert {r.check_name for r in report.collect()} == {name for name, _, _ in checks.CHECKS}
+
+
 def _brute_force(payments, dues):
     """Allocation straight from the definition: every payment against every slice of its loan."""
     out = []
