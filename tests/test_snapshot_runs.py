@@ -50,6 +50,22 @@ def test_days_are_written_without_being_shuffled(spark):
     assert rows(written) == rows(w.daily_snapshot.where("snapshot_date between '2025-01-20' and '2025-04-10'"))
 
 
+def test_days_are_sorted_by_day_alone_and_stay_in_order_of_loan(spark):
+    w = _late_loan(spark)
+    loans = w.segments.drop("loan_id").crossJoin(spark.range(200).select(F.format_string("L%03d", "id").alias("loan_id")))
+    written = days_to_write(loans, d("2025-01-20"), d("2025-01-22"))
+    assert "loan_id" not in _plan(written).split("Sort [")[1].split("]")[0]
+    found = [(r.task, r.snapshot_date, r.loan_id) for r in written.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(found) == 600 and found == sorted(found)
+
+
+def test_tables_with_a_row_per_loan_are_stored_by_a_build(spark, tmp_path):
+    w = _late_loan(spark)
+    w.store_dir = str(tmp_path)
+    for df in (w.milestones, w.terms, w.money_totals):
+        assert df.inputFiles() and "Join" not in _plan(df)
+
+
 def test_a_loan_meets_its_payments_and_dues_in_one_window(spark):
     w = _late_loan(spark)
     stored = [spark.createDataFrame(df.collect(), df.schema) for df in (w.snapshot_loans, w.schedule, w.allocation)]
